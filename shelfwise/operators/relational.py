@@ -48,7 +48,7 @@ def merge_measures(frames: Iterable[DataFrame], keys: Sequence[str], measures: S
             cols.append((F.col(m) if m in f.columns else F.lit(0)).cast("long").alias(m))
         padded.append(f.select(*cols))
     merged = union_all(padded)
-    return merged.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+    return merged.groupBy(*keys).agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(m) for m in measures])
 
 
 def count_rank(df: DataFrame, partition: Sequence[str], value: str, descending: bool = True, name: str = "rank") -> DataFrame:

@@ -131,19 +131,23 @@ def skus(sku_master: DataFrame) -> DataFrame:
 
 
 def dim_product(sku_master: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """One row per in-scope product: season, classes (micro falls back to tiny), band, prices."""
+    """One row per in-scope product: season, classes (micro falls back to tiny), band, prices.
+
+    Product attributes repeat on every SKU; the largest non-NULL value is taken so the
+    result does not depend on row order when a SKU carries a gap.
+    """
     scoped = sku_master.where((F.col("brand") == settings.brand) & (F.col("year_id") >= settings.min_year))
     return scoped.groupBy("product_id").agg(
-        F.first("product_code").alias("product_code"),
-        F.first("product_name").alias("product_name"),
-        F.first("year_id").alias("year_id"),
-        F.first("quarter_id").alias("quarter_id"),
-        F.first("big_class").alias("big_class"),
-        F.first("tiny_class").alias("tiny_class"),
-        F.first(F.coalesce("mictiny_class", "tiny_class")).alias("mictiny_class"),
-        F.first("band").alias("band"),
-        F.first("tag_price").alias("tag_price"),
-        F.first("otb_qty").alias("otb_qty"),
+        F.max("product_code").alias("product_code"),
+        F.max("product_name").alias("product_name"),
+        F.max("year_id").alias("year_id"),
+        F.max("quarter_id").alias("quarter_id"),
+        F.max("big_class").alias("big_class"),
+        F.max("tiny_class").alias("tiny_class"),
+        F.max(F.coalesce("mictiny_class", "tiny_class")).alias("mictiny_class"),
+        F.max("band").alias("band"),
+        F.max("tag_price").alias("tag_price"),
+        F.max("otb_qty").alias("otb_qty"),
         F.count(F.lit(1)).cast("int").alias("sku_count"),
         F.countDistinct("color_code").cast("int").alias("skc_count"),
     )

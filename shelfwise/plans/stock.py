@@ -107,7 +107,7 @@ def stock_backfill(t: RetailTables, lo: dt.date = dt.date(2026, 6, 1), hi: dt.da
     snaps = t.stock_snapshots.where(
         (F.col("snapshot_kind") == "month_end") & F.col("snapshot_date").isin([lit_date(a) for a in anchors])
     )
-    month_of_anchor = F.add_months(F.date_add(F.col("snapshot_date"), 1), 2)
+    month_of_anchor = F.add_months(F.date_add(F.col("snapshot_date"), 1), 1)
     booked = snaps.select("org_id", "sku_id", month_of_anchor.alias("month"), F.col("on_hand_qty").cast("long").alias("qty"))
 
     first_anchor = min(anchors)
