@@ -193,13 +193,13 @@ def reorder_suggestion(t: RetailTables, settings: Settings = DEFAULT) -> DataFra
     df = fc.join(net, SKC, "left").join(outstanding, SKC, "left")
     supply = F.coalesce("stock_qty", F.lit(0)) + F.greatest(F.coalesce("outstanding", F.lit(0)), F.lit(0))
     defined = F.col("forecast_qty").isNotNull() & F.col("outstanding").isNotNull()
-    f = F.col("forecast_qty").cast("decimal(20,1)")
+    suggested, lost = suggestion(F.col("forecast_qty"), supply)
     return df.select(
         *SKC,
         "forecast_qty",
         supply.cast("long").alias("supply_qty"),
-        F.when(defined, F.greatest(F.lit(0), F.ceil(f - supply))).cast("long").alias("suggested_qty"),
-        F.when(defined, F.greatest(F.lit(0), F.ceil(f / 2 - supply))).cast("long").alias("lost_sales_qty"),
+        F.when(defined, suggested).cast("long").alias("suggested_qty"),
+        F.when(defined, lost).cast("long").alias("lost_sales_qty"),
     )
 
 
@@ -357,6 +357,17 @@ def city_stock_depth(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame
     return agg.withColumn("depth", safe_ratio(F.col("available_qty"), F.col("stocked_stores")))
 
 
+def accuracy(f: F.Column, a: F.Column) -> F.Column:
+    """Forecast accuracy: NULL without actuals, 0 if A ≤ 0 or F ≥ 2A, else 1 − |F − A| ÷ A."""
+    return F.when(a.isNull(), F.lit(None)).when((a <= 0) | (f >= 2 * a), F.lit(0.0)).otherwise(1 - F.abs(f - a) / a).cast("double")
+
+
+def suggestion(forecast: F.Column, supply: F.Column) -> tuple[F.Column, F.Column]:
+    """Suggested order max(0, ⌈F − supply⌉) and lost sales max(0, ⌈F ÷ 2 − supply⌉)."""
+    f = forecast.cast("decimal(20,1)")
+    return F.greatest(F.lit(0), F.ceil(f - supply)), F.greatest(F.lit(0), F.ceil(f / 2 - supply))
+
+
 def forecast_accuracy(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Back-test of the 4-week forecast made 27 days before D against 28 days of sales in stocked stores."""
     d = settings.as_of
@@ -378,9 +389,7 @@ def forecast_accuracy(t: RetailTables, settings: Settings = DEFAULT) -> DataFram
         .agg(F.sum("qty").cast("long").alias("actual_qty"))
     )
     df = fc.join(actual, SKC, "left")
-    f, a = F.col("forecast_qty"), F.col("actual_qty")
-    acc = F.when(a.isNull(), F.lit(None)).when((a <= 0) | (f >= 2 * a), F.lit(0.0)).otherwise(1 - F.abs(f - a) / a)
-    return df.select(*SKC, "forecast_qty", "actual_qty", acc.cast("double").alias("accuracy"))
+    return df.select(*SKC, "forecast_qty", "actual_qty", accuracy(F.col("forecast_qty"), F.col("actual_qty")).alias("accuracy"))
 
 
 def forecast_bands(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:

@@ -158,6 +158,19 @@ def allocate_transfers(t: RetailTables, settings: Settings = DEFAULT, run_date:
     return filled.join(senders_of, "output_id", "left").select("output_id", "send_org_id", *[c for c in ALLOCATION_SCHEMA.fieldNames() if c != "output_id"])
 
 
+def approve_bills(bills: DataFrame) -> DataFrame:
+    """Per dealer, approve bills from the smallest up while the running total fits the credit.
+
+    ``bills`` has store_id, dealer_id, available_credit and bill. The running total uses a
+    RANGE frame, so equal bills are approved or refused together: credit 100 and bills 30,
+    40, 40 approve 30 and refuse both 40s at 110.
+    """
+    by_bill = Window.partitionBy("dealer_id").orderBy("bill").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return bills.withColumn("running", F.sum("bill").over(by_bill)).withColumn(
+        "approved", F.coalesce(F.col("running") <= F.col("available_credit"), F.lit(False))
+    )
+
+
 def credit_check(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Per dealer, approve franchise bills from the smallest up while the running total fits the credit.
 
@@ -173,10 +186,7 @@ def credit_check(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
         .groupBy("store_id", "dealer_id", "available_credit")
         .agg(F.sum(F.col("alloc_qty") * F.col("tag_price") * F.col("dealer_discount")).alias("bill"))
     )
-    by_bill = Window.partitionBy("dealer_id").orderBy("bill").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = bills.withColumn("running", F.sum("bill").over(by_bill)).withColumn(
-        "approved", F.coalesce(F.col("running") <= F.col("available_credit"), F.lit(False))
-    )
+    ranked = approve_bills(bills)
     refused_dealer = F.bool_or(~F.col("approved")).over(Window.partitionBy("dealer_id"))
     billed = ranked.withColumn("_refused_dealer", refused_dealer).where(F.col("_refused_dealer")).select(
         "store_id",
