@@ -97,3 +97,18 @@ def last_day_months_back(d: dt.date, months: int) -> dt.date:
         year -= 1
     nxt = dt.date(year + (month == 12), month % 12 + 1, 1)
     return nxt - dt.timedelta(days=1)
+
+
+def prior_year_same_weekday_col(c: Column | str) -> Column:
+    """Column form of ``prior_year_same_weekday``: same ISO week and weekday a year earlier,
+    with January dates falling back to January 1 and December dates to December 31."""
+    d = col_or_name(c)
+    # Monday of ISO week 1 of the previous ISO year is the Monday of the week holding Jan 4
+    prev_year = F.year(F.date_add(d, 3 - F.weekday(d))) - 1
+    jan4 = F.make_date(prev_year, F.lit(1), F.lit(4))
+    week1 = F.date_sub(jan4, F.weekday(jan4))
+    week = F.weekofyear(d)
+    candidate = F.date_add(week1, (week - 1) * 7 + F.weekday(d))
+    fits = F.weekofyear(candidate) == week
+    fallback = F.when(F.month(d) == 1, F.make_date(F.year(d) - 1, F.lit(1), F.lit(1))).otherwise(F.make_date(F.year(d) - 1, F.lit(12), F.lit(31)))
+    return F.when(fits, candidate).otherwise(fallback)

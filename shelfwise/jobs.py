@@ -34,6 +34,10 @@ def load_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.load_sales_fact(_t(spark, data_dir))
 
 
+def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.rejected_sales_lines(_t(spark, data_dir))
+
+
 def load_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.load_stock_ledger(_t(spark, data_dir))
 
@@ -168,6 +172,10 @@ def target_stock_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.target_stock_activation(_t(spark, data_dir))
 
 
+def target_snapshot_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.target_snapshot_carry_forward(_t(spark, data_dir))
+
+
 def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.stock_reconciliation(_t(spark, data_dir))
 

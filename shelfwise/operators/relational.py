@@ -66,3 +66,21 @@ def running_total_range(df: DataFrame, partition: Sequence[str], order: Column,
 
 def zero_fill(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*[F.coalesce(F.col(c), F.lit(0)).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def carry_forward_snapshot(df: DataFrame, date_col: str, as_of, same_month: bool = True) -> DataFrame:
+    """Rows dated ``as_of``, or when there are none, the newest earlier snapshot (of the same
+    month by default) re-dated to ``as_of``.
+
+    The newest date ≤ as_of is a one-row aggregate, so it is broadcast back to the rows.
+    """
+    from shelfwise.functions.dates import lit_date
+
+    d = lit_date(as_of)
+    cond = F.col(date_col) <= d
+    if same_month:
+        cond = cond & (F.trunc(F.col(date_col), "month") == F.trunc(d, "month"))
+    eligible = df.where(cond)
+    newest = eligible.agg(F.max(date_col).alias("_newest"))
+    picked = eligible.join(F.broadcast(newest), F.col(date_col) == F.col("_newest"), "inner").drop("_newest")
+    return picked.withColumn(date_col, d)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise.config import DEFAULT, Settings
 from shelfwise.functions.dates import last_day_months_back, lit_date
 from shelfwise.functions.ratios import safe_ratio
-from shelfwise.operators.relational import merge_measures
+from shelfwise.operators.relational import carry_forward_snapshot, merge_measures
 from shelfwise.plans import facts
 from shelfwise.plans.dimensions import in_season_products, in_season_skus, org_id_of, store_attributes
 from shelfwise.sources.tables import RetailTables
@@ -330,6 +330,14 @@ def target_stock_activation(t: RetailTables, settings: Settings = DEFAULT) -> Da
     )
 
 
+def target_snapshot_carry_forward(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
+    """Current stock targets on D; when D has no target rows, the month's latest snapshot re-dated to D."""
+    rows = t.stock_snapshots.where(
+        (F.col("snapshot_kind") == "day_end") & F.col("target_qty").isNotNull() & (F.col("snapshot_date") <= lit_date(settings.as_of))
+    ).select("snapshot_date", "org_id", "sku_id", "target_qty", "target_active")
+    return carry_forward_snapshot(rows, "snapshot_date", settings.as_of).withColumnRenamed("snapshot_date", "stock_date")
+
+
 def stock_reconciliation(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Per location: rolled-forward rows against live day-end rows on D."""
     computed = stock_rollforward(t, settings).select("org_id", "sku_id", "stock_qty")

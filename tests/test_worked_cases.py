@@ -179,3 +179,33 @@ def test_quartile_fences(spark):
     assert (float(f["q1"]), float(f["q3"]), float(f["lower_fence"]), float(f["upper_fence"])) == (2.0, 4.0, -4.0, 10.0)
     kept = sorted(float(r["v"]) for r in within_fences(df, fences, ["g"], "v").collect())
     assert kept == [1.0, 2.0, 3.0, 4.0]
+
+
+def test_prior_year_column_matches_python(spark):
+    days = [dt.date(2026, 6, 28), dt.date(2026, 12, 31), dt.date(2027, 1, 1), dt.date(2021, 1, 3), dt.date(2020, 12, 31), dt.date(2016, 2, 29)]
+    from shelfwise.functions.dates import prior_year_same_weekday_col
+
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    got = [r[0] for r in df.select(prior_year_same_weekday_col("d")).collect()]
+    assert got == [prior_year_same_weekday(d) for d in days]
+
+
+def test_carry_forward_snapshot(spark):
+    from shelfwise.operators.relational import carry_forward_snapshot
+
+    df = spark.createDataFrame(
+        [(dt.date(2026, 6, 20), 1), (dt.date(2026, 6, 25), 2), (dt.date(2026, 6, 25), 3), (dt.date(2026, 5, 31), 4)], "d date, v int"
+    )
+    got = sorted((r["d"], r["v"]) for r in carry_forward_snapshot(df, "d", D).collect())
+    assert got == [(D, 2), (D, 3)]
+    assert carry_forward_snapshot(df, "d", dt.date(2026, 7, 2)).count() == 0
+
+
+def test_sales_quarantine_reasons(spark):
+    lines = [_line(1, 501, 1, 10), _line(2, 501, 99, 10), _line(3, 900, 1, 10), dict(_line(4, 501, 1, 10), status="voided")]
+    t = small_tables(spark, org_units=org_tree([{"org_id": 501, "org_code": "S1"}]), sku_master=[_sku(1, 1, "01", "3", "M")], receipt_lines=lines)
+    from shelfwise.plans import facts
+
+    got = sorted((r["line_id"], r["reject_reason"]) for r in facts.rejected_sales_lines(t).collect())
+    assert got == [(2, "unknown sku"), (3, "non-store"), (4, "status")]
+    assert [r["line_id"] for r in facts.load_sales_fact(t).collect()] == [1]
