@@ -7,7 +7,7 @@ pass a modified copy (``dataclasses.replace``) to any job.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -44,8 +44,8 @@ class Settings:
     iqr_k: float = 3.0
     # rank error bound of approximate quartiles is n / this accuracy
     quantile_accuracy: int = 9999
-    # pace slopes per season as (ceiling, floor); seasons not listed use the default pair
-    pace_slopes: dict = field(default_factory=dict)
+    # pace slopes per season as ((year_id, quarter_id), (ceiling, floor)); others use the default pair
+    pace_slopes: tuple[tuple[tuple[int, str], tuple[float, float]], ...] = ()
     default_pace_slope: tuple[float, float] = (0.010, 0.004)
     readiness_categories: tuple[str, ...] = (
         "replenish_data",

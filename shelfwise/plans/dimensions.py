@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.memo import memoized
 from shelfwise.config import DEFAULT, Settings
 from shelfwise.functions.dates import lit_date
 from shelfwise.functions.text import size_order
+from shelfwise.operators.broadcast import small_dimension
 
 LEVELS = {"store": 1, "city": 2, "region": 3, "root": 4, "warehouse": 0}
 
 
+@memoized
 def org_hierarchy(org_units: DataFrame) -> DataFrame:
     """Each org's level, ':'-joined code and name paths from the region down, and ancestors.
 
@@ -42,7 +45,7 @@ def org_hierarchy(org_units: DataFrame) -> DataFrame:
         return F.when(F.size(found) > 0, found[0]["org_id"])
 
     level = F.create_map(*[x for k, v in LEVELS.items() for x in (F.lit(k), F.lit(v))])
-    return tree.select(
+    return small_dimension(tree.select(
         "org_id",
         "org_type",
         level[F.col("org_type")].cast("int").alias("level"),
@@ -50,9 +53,10 @@ def org_hierarchy(org_units: DataFrame) -> DataFrame:
         F.when(~is_root, F.array_join(F.transform(chain, lambda n: n["org_name"]), ":")).alias("name_path"),
         ancestor("region").alias("region_id"),
         ancestor("city").alias("city_id"),
-    )
+    ))
 
 
+@memoized
 def dim_store(org_units: DataFrame) -> DataFrame:
     """Stores and warehouses flattened with city, region, kind, open state, zone and flags."""
     tree = org_hierarchy(org_units).select("org_id", "region_id", F.col("city_id").alias("tree_city_id"))
@@ -76,11 +80,12 @@ def dim_store(org_units: DataFrame) -> DataFrame:
     )
 
 
+@memoized
 def store_attributes(org_units: DataFrame) -> DataFrame:
     """Stores with raw attributes plus tree ancestors, for jobs that filter on them."""
     tree = org_hierarchy(org_units).select("org_id", "region_id", F.col("city_id").alias("tree_city_id"))
     stores = org_units.where(F.col("org_type") == "store").join(tree, "org_id", "left")
-    return stores.select(
+    return small_dimension(stores.select(
         F.col("org_id").alias("store_id"),
         F.col("org_code").alias("store_code"),
         "store_kind",
@@ -97,7 +102,7 @@ def store_attributes(org_units: DataFrame) -> DataFrame:
         "available_credit",
         "delivery_mask",
         "comp_since",
-    )
+    ))
 
 
 def org_id_of(org_units: DataFrame, code: str) -> DataFrame:
@@ -105,9 +110,10 @@ def org_id_of(org_units: DataFrame, code: str) -> DataFrame:
     return org_units.where(F.col("org_code") == code).select("org_id")
 
 
+@memoized
 def skus(sku_master: DataFrame) -> DataFrame:
     """SKUs with the derived fields most jobs need (micro class fallback, numeric size order)."""
-    return sku_master.select(
+    return small_dimension(sku_master.select(
         "sku_id",
         "sku_code",
         "product_id",
@@ -127,7 +133,7 @@ def skus(sku_master: DataFrame) -> DataFrame:
         "otb_qty",
         "is_active",
         "substitutes",
-    )
+    ))
 
 
 def dim_product(sku_master: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -168,6 +174,7 @@ def dim_skc(sku_master: DataFrame) -> DataFrame:
     )
 
 
+@memoized
 def in_season_products(sku_master: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Products of the active seasons, in brand, with at least one active SKU."""
     seasons = None
@@ -176,13 +183,12 @@ def in_season_products(sku_master: DataFrame, settings: Settings = DEFAULT) -> D
         seasons = cond if seasons is None else seasons | cond
     if seasons is None:
         seasons = F.lit(False)
-    return (
-        sku_master.where(seasons & (F.col("brand") == settings.brand) & (F.col("is_active") == "Y"))
-        .select("product_id")
-        .distinct()
+    return small_dimension(
+        sku_master.where(seasons & (F.col("brand") == settings.brand) & (F.col("is_active") == "Y")).select("product_id").distinct()
     )
 
 
+@memoized
 def in_season_skus(sku_master: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """SKUs (with SKC and class attributes) of in-season products."""
     return skus(sku_master).join(in_season_products(sku_master, settings), "product_id", "left_semi")
@@ -198,6 +204,7 @@ def target_assortment(sku_master: DataFrame, org_units: DataFrame, settings: Set
     )
 
 
+@memoized
 def store_move_status(store_rules: DataFrame, org_units: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Move rules in force on D+1 decoded to not-in / not-out flags, one row per distinct pair."""
     d1, d = lit_date(settings.decision_date), lit_date(settings.as_of)
@@ -221,6 +228,7 @@ def store_move_status(store_rules: DataFrame, org_units: DataFrame, settings: Se
     )
 
 
+@memoized
 def store_skc_blocklist(store_rules: DataFrame, sku_master: DataFrame, org_units: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Approved, active pauses expanded to the (store, SKC) pairs that receive nothing on D+1.
 
@@ -246,6 +254,7 @@ def store_skc_blocklist(store_rules: DataFrame, sku_master: DataFrame, org_units
     return matched.select("store_id", F.col("p").alias("product_id"), F.col("c").alias("color_code")).distinct()
 
 
+@memoized
 def franchise_credit(org_units: DataFrame) -> DataFrame:
     """Franchise stores with their dealer's discount, threshold, available credit and qualification."""
     return org_units.where((F.col("org_type") == "store") & (F.col("store_kind") == "franchise")).select(
@@ -279,6 +288,7 @@ def replenish_calendar(org_units: DataFrame, settings: Settings = DEFAULT) -> Da
     )
 
 
+@memoized
 def store_display_rank(org_units: DataFrame) -> DataFrame:
     """A display order of stores by region code, zone, city code and store code.
 

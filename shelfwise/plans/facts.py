@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.memo import memoized
 from shelfwise.functions.dates import lit_date, parse_yyyymmdd, utc_date
 from shelfwise.operators.relational import latest_batch, latest_per_key
 from shelfwise.plans.dimensions import skus
@@ -26,6 +27,7 @@ SALES_FACT_COLUMNS = [
 ]
 
 
+@memoized
 def current_receipt_lines(receipt_lines: DataFrame) -> DataFrame:
     """The newest version of each POS line (exact re-sends collapse, corrections win)."""
     return latest_per_key(receipt_lines, ["line_id"], [F.col("loaded_at").desc()])
@@ -76,6 +78,7 @@ def _with_fact_measures(df: DataFrame) -> DataFrame:
     )
 
 
+@memoized
 def sales_lines(t: RetailTables) -> DataFrame:
     """Clean sales with product attributes and the sale instant, for downstream jobs."""
     lines = _classified_lines(t.receipt_lines, t.org_units, t.sku_master).where(F.col("reject_reason").isNull())
@@ -95,6 +98,7 @@ def rejected_sales_lines(t: RetailTables) -> DataFrame:
     )
 
 
+@memoized
 def load_stock_ledger(t: RetailTables) -> DataFrame:
     """Active movements at known orgs and SKUs, signed by direction and dated in UTC."""
     orgs = t.org_units.select("org_id")
@@ -111,6 +115,7 @@ def load_stock_ledger(t: RetailTables) -> DataFrame:
     )
 
 
+@memoized
 def load_shipments(t: RetailTables) -> DataFrame:
     """Submitted shipment lines with both ends and both dates."""
     return t.shipments.where(F.col("status") == "submitted").select(
@@ -147,6 +152,7 @@ def load_month_end_stock(t: RetailTables) -> DataFrame:
 FORECAST_FIELDS = ["two_week_low", "two_week_high", "four_week_low", "four_week_high", "life_low", "life_high"]
 
 
+@memoized
 def current_model_outputs(model_outputs: DataFrame) -> DataFrame:
     """Rows of the newest production of each (run_date, output_kind)."""
     return latest_batch(model_outputs, ["run_date", "output_kind"], "created_at")
@@ -174,12 +180,14 @@ def load_model_outputs(t: RetailTables) -> DataFrame:
     )
 
 
+@memoized
 def model_rows(t: RetailTables, kind: str, run_date) -> DataFrame:
     """Current-batch rows of one output kind and run date."""
     rows = t.model_outputs.where((F.col("output_kind") == kind) & (F.col("run_date") == lit_date(run_date)))
     return current_model_outputs(rows)
 
 
+@memoized
 def load_weather(t: RetailTables) -> DataFrame:
     """Hourly weather per city and date, observed history preferred over forecasts.
 

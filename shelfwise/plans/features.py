@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.memo import memoized
 from shelfwise.config import DEFAULT, Settings
 from shelfwise.functions.dates import iso_weekday, lit_date, utc_hour
 from shelfwise.operators.quantiles import null_outside_fences, quartile_fences, within_fences
@@ -22,6 +23,7 @@ def day_type(day: F.Column) -> F.Column:
     return F.when(iso_weekday(day) >= 6, F.lit("weekend")).otherwise(F.lit("weekday"))
 
 
+@memoized
 def daily_turnover(t: RetailTables, settings: Settings = DEFAULT, lo: dt.date | None = None, hi: dt.date | None = None) -> DataFrame:
     """Turnover per trading store and date of [lo, hi] with its day type; NULL on days without sales.
 
@@ -55,6 +57,7 @@ def iqr_outliers(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     return kept.select("store_id", "day_type", "day_date", "turnover", F.col("q1").cast(SUM_MONEY).alias("q1"), F.col("q3").cast(SUM_MONEY).alias("q3"))
 
 
+@memoized
 def hourly_profile(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Per store and hour, the share of a typical trading day's turnover over the past year.
 
@@ -84,6 +87,7 @@ def hourly_profile(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     return avg.select("store_id", "hour", "avg_turnover", F.when(any_null, F.lit(None)).otherwise(F.col("avg_turnover") / denom).alias("share"))
 
 
+@memoized
 def weighted_weather(t: RetailTables, settings: Settings = DEFAULT, days: int = 8) -> DataFrame:
     """Per store and day of D…D+7, temperature and precipitation weighted by hourly turnover shares."""
     d = settings.as_of
@@ -111,6 +115,7 @@ def weighted_weather(t: RetailTables, settings: Settings = DEFAULT, days: int =
     )
 
 
+@memoized
 def recent_means(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Per store and day type: mean turnover of the newest 3 and 7 clean days before D."""
     d = settings.as_of

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.memo import memoized
 from shelfwise.config import DEFAULT, Settings
 from shelfwise.functions.dates import lit_date, week_on_sale
 from shelfwise.functions.ratios import safe_ratio
@@ -34,6 +35,7 @@ from shelfwise.sources.tables import RetailTables
 SKC = ["product_id", "color_code"]
 
 
+@memoized
 def product_age(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Days and weeks on sale per SKC from its first store sale or delivery in the ledger."""
     d = settings.as_of
@@ -61,6 +63,7 @@ def weeks_on_sale(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     return first.withColumn("week_on_sale", week_on_sale("first_sale_date", settings.as_of))
 
 
+@memoized
 def sell_through(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Per SKC with network stock: sold, inventory, sell-through and shipped sell-through."""
     net = stock.network_stock(t, settings)
@@ -80,12 +83,13 @@ def sell_through(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
+@memoized
 def pace_classification(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Selling pace (sell-through per day on sale) against the season's slopes: high, conform or low."""
     st = sell_through(t, settings)
     age = product_age(t, settings).select(*SKC, "days_on_sale")
     attrs = skus(t.sku_master).select("product_id", "year_id", "quarter_id", "tiny_class").distinct()
-    slopes = [(y, q, c, f) for (y, q), (c, f) in settings.pace_slopes.items()]
+    slopes = [(y, q, c, f) for (y, q), (c, f) in settings.pace_slopes]
     df = st.join(age, SKC, "inner").join(attrs, "product_id", "left")
     ceiling, floor = F.lit(settings.default_pace_slope[0]), F.lit(settings.default_pace_slope[1])
     for y, q, c, f in slopes:
@@ -144,6 +148,7 @@ def order_lines(reorder_lines: DataFrame) -> DataFrame:
     )
 
 
+@memoized
 def reorder_status(t: RetailTables) -> DataFrame:
     """Ordered, arrived and outstanding reorder quantity per SKU and order date."""
     lines = order_lines(t.reorder_lines)
@@ -203,6 +208,7 @@ def reorder_suggestion(t: RetailTables, settings: Settings = DEFAULT) -> DataFra
     )
 
 
+@memoized
 def initial_buy_rank(t: RetailTables) -> DataFrame:
     """SKCs ranked by their product's initial buy within season and within season and tiny class."""
     skc = t.sku_master.where(F.col("otb_qty").isNotNull()).groupBy(*SKC).agg(
@@ -334,6 +340,7 @@ def focus_items(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
+@memoized
 def store_skc_available(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Available stock per store and SKC, negative sizes clamped to 0, with the store's city."""
     avail = stock.available_stock(t, settings)

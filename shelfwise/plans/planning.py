@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from shelfwise.operators.memo import memoized
 from shelfwise.config import DEFAULT, Settings
 from shelfwise.functions.dates import lit_date
 from shelfwise.functions.text import packed_curve, route_refno, size_order
@@ -53,6 +54,7 @@ def candidate_list(main: Column, substitutes: Column) -> Column:
     return F.concat(first, subs)
 
 
+@memoized
 def replenish_requests(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """D's current replenishment requests with their candidate SKUs."""
     rows = facts.model_rows(t, "replenish", settings.as_of)
@@ -87,6 +89,7 @@ def _grouped_allocation(requests: DataFrame, pools: DataFrame, group: str, fill)
     return left.groupBy("_req_group").cogroup(right.groupBy("_pool_group")).applyInPandas(run, ALLOCATION_SCHEMA)
 
 
+@memoized
 def allocate_replenishment(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Fill D+1 replenishment requests from central-warehouse stock, main SKU first, then substitutes.
 
@@ -171,6 +174,7 @@ def approve_bills(bills: DataFrame) -> DataFrame:
     )
 
 
+@memoized
 def credit_check(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Per dealer, approve franchise bills from the smallest up while the running total fits the credit.
 
@@ -317,6 +321,7 @@ def target_inventory_feed(t: RetailTables, settings: Settings = DEFAULT) -> Data
     )
 
 
+@memoized
 def planned_moves(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """D's current replenish and transfer rows."""
     rows = t.model_outputs.where((F.col("run_date") == lit_date(settings.as_of)) & F.col("output_kind").isin("replenish", "transfer"))

@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.memo import memoized
 from shelfwise.config import DEFAULT, Settings
 from shelfwise.functions.dates import iso_weekday, lit_date, prior_year_same_weekday
 from shelfwise.functions.ratios import safe_ratio
@@ -24,6 +25,7 @@ def clean_sales(t: RetailTables) -> DataFrame:
     return facts.sales_lines(t)
 
 
+@memoized
 def sales_between(t: RetailTables, lo: dt.date | None, hi: dt.date) -> DataFrame:
     s = clean_sales(t)
     cond = F.col("sale_date") <= lit_date(hi)
@@ -79,6 +81,7 @@ def sales_windows(t: RetailTables, settings: Settings = DEFAULT, grain: tuple[st
     return lines.groupBy(*grain).agg(*aggs)
 
 
+@memoized
 def national_sales_trend(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Per SKC across all stores: first sale, recent and weekly quantities, tag value, full-price amount."""
     b = window_bounds(settings)
@@ -132,6 +135,7 @@ def full_price_sales(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame
     )
 
 
+@memoized
 def best_sellers(t: RetailTables, settings: Settings = DEFAULT, days: int | None = None) -> DataFrame:
     """Per store, the SKCs whose inclusive running amount stays within the share of the total.
 
@@ -184,6 +188,7 @@ def basket_affinity(t: RetailTables, settings: Settings = DEFAULT, days: int = 1
     return counts.withColumn("partner_total", F.sum("shared_orders").over(w))
 
 
+@memoized
 def comparable_store_growth(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Year-to-date amount of comparable stores against last year up to the same ISO week and weekday."""
     d = settings.as_of
@@ -206,6 +211,7 @@ def comparable_store_growth(t: RetailTables, settings: Settings = DEFAULT) -> Da
     ).withColumn("growth", safe_ratio(F.col("amount_ytd") - F.col("amount_prior"), F.col("amount_prior")))
 
 
+@memoized
 def skc_lifetime_qty(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     return (
         sales_between(t, None, settings.as_of)
@@ -269,6 +275,7 @@ def demand_panel(
     )
 
 
+@memoized
 def weekday_weights(t: RetailTables, year: int = 2025) -> DataFrame:
     """Share of a year's sales falling on each ISO weekday for stores, cities, regions and the root.
 
@@ -291,19 +298,25 @@ def weekday_weights(t: RetailTables, year: int = 2025) -> DataFrame:
     stores_out = store_w.select(F.col("store_id").alias("org_id"), F.lit("store").alias("org_level"), "weekday", "weight")
     sold = store_w.where(F.coalesce(F.col("n"), F.lit(0)) > 0)
 
-    def level(col: str, name: str) -> DataFrame:
-        g = sold.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("org_id"), "weekday").agg(
-            F.sum("day_amount").alias("num"), F.sum("annual").alias("den")
+    # cities and regions in one grouping-sets aggregate over the stores that sold on the weekday
+    areas = (
+        sold.groupingSets([["city_id", "weekday"], ["region_id", "weekday"]], "city_id", "region_id", "weekday")
+        .agg(F.sum("day_amount").alias("num"), F.sum("annual").alias("den"), F.grouping("city_id").alias("_gc"))
+        .select(
+            F.when(F.col("_gc") == 0, F.col("city_id")).otherwise(F.col("region_id")).alias("org_id"),
+            F.when(F.col("_gc") == 0, F.lit("city")).otherwise(F.lit("region")).alias("org_level"),
+            "weekday",
+            "num",
+            "den",
         )
-        return g.where(F.col("den") != 0).select(
-            "org_id", F.lit(name).alias("org_level"), "weekday", (F.col("num").cast("double") / F.col("den").cast("double")).alias("weight")
-        )
-
-    root_id = t.org_units.where(F.col("org_type") == "root").select(F.col("org_id").alias("org_id"))
+        .where(F.col("org_id").isNotNull() & (F.col("den") != 0))
+        .select("org_id", "org_level", "weekday", (F.col("num").cast("double") / F.col("den").cast("double")).alias("weight"))
+    )
+    root_id = t.org_units.where(F.col("org_type") == "root").select("org_id")
     root = (
         store_w.groupBy("weekday")
         .agg(F.avg("weight").alias("weight"))
         .crossJoin(F.broadcast(root_id))
         .select("org_id", F.lit("root").alias("org_level"), "weekday", "weight")
     )
-    return stores_out.unionByName(level("city_id", "city")).unionByName(level("region_id", "region")).unionByName(root)
+    return stores_out.unionByName(areas).unionByName(root)

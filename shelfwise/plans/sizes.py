@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.memo import memoized
 from shelfwise.config import DEFAULT, Settings
 from shelfwise.functions.ratios import safe_ratio
 from shelfwise.functions.text import packed_curve, size_order
@@ -74,11 +75,13 @@ def store_day_end(t: RetailTables, day: dt.date) -> DataFrame:
     return rows.join(stores, "store_id", "left_semi")
 
 
+@memoized
 def full_size_flag(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Per store and SKC, whether the store holds an accepted run of adjacent core sizes on D."""
     return size_flags(t, store_day_end(t, settings.as_of), "on_hand_qty", settings)
 
 
+@memoized
 def broken_size_rate(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Per store: stocked SKCs, broken ones and the share."""
     flags = full_size_flag(t, settings)
@@ -88,6 +91,7 @@ def broken_size_rate(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame
     return agg.withColumn("broken_rate", safe_ratio(F.col("broken_skcs"), F.col("stocked_skcs")))
 
 
+@memoized
 def best_seller_broken_rate(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Per store, the broken-size rate over its best sellers only."""
     best = best_sellers(t, settings).select("store_id", "product_id", "color_code")
@@ -122,6 +126,7 @@ def size_health_history(t: RetailTables, lo: dt.date = dt.date(2026, 6, 3), hi:
     )
 
 
+@memoized
 def before_after_flags(t: RetailTables, settings: Settings = DEFAULT) -> tuple[DataFrame, DataFrame]:
     """Size flags on available stock (before the plan) and on projected stock (after it)."""
     before = size_flags(t, stock.available_stock(t, settings), "available_qty", settings)
@@ -160,6 +165,7 @@ STATES = [
 ]
 
 
+@memoized
 def store_state_matrix(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Per SKC, city and target flag: open-store counts in each of twelve states.
 

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.memo import memoized
 from shelfwise.config import DEFAULT, Settings
 from shelfwise.functions.dates import last_day_months_back, lit_date
 from shelfwise.functions.ratios import safe_ratio
@@ -17,12 +18,14 @@ from shelfwise.plans.dimensions import in_season_products, in_season_skus, org_i
 from shelfwise.sources.tables import RetailTables
 
 
+@memoized
 def day_end(t: RetailTables, day: dt.date) -> DataFrame:
     """Live day-end stock rows of one date (a partition-prunable equality on the date)."""
     s = t.stock_snapshots
     return s.where((F.col("snapshot_kind") == "day_end") & (F.col("snapshot_date") == lit_date(day)))
 
 
+@memoized
 def day_end_between(t: RetailTables, lo: dt.date, hi: dt.date) -> DataFrame:
     s = t.stock_snapshots
     return s.where(
@@ -30,11 +33,13 @@ def day_end_between(t: RetailTables, lo: dt.date, hi: dt.date) -> DataFrame:
     )
 
 
+@memoized
 def open_owned_stores(t: RetailTables) -> DataFrame:
     """Target stores: owned, opened and not closed."""
     return store_attributes(t.org_units).where((F.col("store_kind") == "owned") & F.col("is_open")).select("store_id")
 
 
+@memoized
 def open_stores(t: RetailTables) -> DataFrame:
     return store_attributes(t.org_units).where(F.col("is_open")).select("store_id")
 
@@ -64,6 +69,7 @@ def stock_snapshot_day_end(t: RetailTables, settings: Settings = DEFAULT) -> Dat
     return rows.select(F.col("snapshot_date").alias("stock_date"), "org_id", "sku_id", qty.cast("int").alias("stock_qty"))
 
 
+@memoized
 def stock_rollforward(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Balance on D = booked month-end balance two months back + ledger since then."""
     d = settings.as_of
@@ -181,6 +187,7 @@ def in_transit_lines(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame
     )
 
 
+@memoized
 def in_transit_as_of(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Sent in the last 14 days and not received by D, per receiving org and SKU."""
     return (
@@ -204,6 +211,7 @@ def in_transit_snapshot(t: RetailTables, settings: Settings = DEFAULT) -> DataFr
     )
 
 
+@memoized
 def stock_on_hand(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """On-hand stock per open owned store and in-season SKC on D."""
     sku = in_season_skus(t.sku_master, settings).select("sku_id", "product_id", "color_code")
@@ -217,6 +225,7 @@ def stock_on_hand(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
+@memoized
 def available_stock(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """On hand + in transit per open owned store and in-season SKU; either side may be missing."""
     sku = in_season_skus(t.sku_master, settings).select("sku_id")
@@ -237,6 +246,7 @@ def available_stock(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     return merged.withColumn("available_qty", F.col("on_hand_qty") + F.col("in_transit_qty"))
 
 
+@memoized
 def network_stock(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Per in-season SKC: central warehouse, all-store and in-transit-to-store quantities."""
     sku = in_season_skus(t.sku_master, settings).select("sku_id", "product_id", "color_code")
@@ -251,6 +261,7 @@ def network_stock(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     return merged.withColumn("total_qty", F.col("warehouse_qty") + F.col("store_qty") + F.col("transit_qty"))
 
 
+@memoized
 def plan_legs(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """D's current plan as signed store legs: replenish in, transfer in and out, return out."""
     plan = facts.current_model_outputs(
@@ -272,6 +283,7 @@ def plan_legs(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     return legs.where(F.col("leg").isin("replenish_in", "transfer_in", "transfer_out", "return_out"))
 
 
+@memoized
 def projected_stock(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Available stock plus D+1's planned moves per store and SKU."""
     avail = available_stock(t, settings).select("store_id", "sku_id", "available_qty")
@@ -290,6 +302,7 @@ def projected_stock(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
+@memoized
 def stocked_store_count(t: RetailTables, lo: dt.date = dt.date(2026, 6, 3), hi: dt.date = dt.date(2026, 6, 28)) -> DataFrame:
     """Per SKC and day, owned stores whose stock summed over sizes is positive."""
     owned = store_attributes(t.org_units).where(F.col("store_kind") == "owned").select(F.col("store_id").alias("org_id"))
@@ -301,6 +314,7 @@ def stocked_store_count(t: RetailTables, lo: dt.date = dt.date(2026, 6, 3), hi:
     )
 
 
+@memoized
 def first_distribution(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """First send and first receive date of each SKC at each store from the central warehouse."""
     d = lit_date(settings.as_of)
@@ -316,6 +330,7 @@ def first_distribution(t: RetailTables, settings: Settings = DEFAULT) -> DataFra
     )
 
 
+@memoized
 def target_stock_activation(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Current stock targets on D: blank flags dropped, positive targets forced active."""
     rows = day_end(t, settings.as_of).where(
