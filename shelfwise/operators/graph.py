@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.relational import materialize
+
 
 def connected_components(edges: DataFrame, max_iterations: int = 50) -> DataFrame:
     """Label every node of an undirected graph (columns src, dst) with the smallest node id
@@ -26,7 +28,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 50) -> DataFram
             .agg(F.least(F.min("label"), F.coalesce(F.min("cand"), F.min("label"))).alias("label"))
         )
         if i % 3 == 2:
-            new = new.checkpoint()
+            new = materialize(new)
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:

@@ -84,3 +84,21 @@ def carry_forward_snapshot(df: DataFrame, date_col: str, as_of, same_month: bool
     newest = eligible.agg(F.max(date_col).alias("_newest"))
     picked = eligible.join(F.broadcast(newest), F.col(date_col) == F.col("_newest"), "inner").drop("_newest")
     return picked.withColumn(date_col, d)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and return a frame reading it.
+
+    The input is persisted while the checkpoint is written, so it is computed once (an
+    eager checkpoint otherwise computes it for the count and again for the write). The
+    result has no lineage back to its inputs, so later stages survive executor loss
+    without recomputing it.
+    """
+    from shelfwise.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

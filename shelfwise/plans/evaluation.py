@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.config import DEFAULT, Settings
 from shelfwise.functions.dates import lit_date
 from shelfwise.functions.ratios import safe_ratio
-from shelfwise.operators.relational import merge_measures, union_all
+from shelfwise.operators.relational import materialize, merge_measures, union_all
 from shelfwise.plans import facts, stock
 from shelfwise.plans.dimensions import org_id_of, skus, store_attributes, store_display_rank
 from shelfwise.plans.sales import best_sellers, sales_between
@@ -292,17 +292,34 @@ def plan_impact_rollup(t: RetailTables, settings: Settings = DEFAULT) -> DataFra
     mapping = classes.groupBy("micro_class").agg(F.min("tiny_class").alias("tiny_class"), F.min("big_class").alias("big_class"))
     df = impact.join(mapping, "micro_class", "left")
     sums = [c for c in impact.columns if c not in IMPACT_KEYS and c != "amount_7d"]
-    levels = [("micro", "micro_class"), ("tiny", "tiny_class"), ("big", "big_class"), ("store", None)]
-    parts = []
-    for name, col in levels:
-        cls = F.col(col) if col else F.lit(None).cast("string")
-        parts.append(
-            df.groupBy("store_id", cls.alias("class_name")).agg(*[F.sum(c).alias(c) for c in sums], F.sum("amount_7d").alias("amount_7d")).withColumn("level", F.lit(name))
-        )
-    rolled = union_all(parts)
-    rank = store_display_rank(t.org_units).select("store_id", "display_rank")
+    levels = [("micro", "micro_class"), ("tiny", "tiny_class"), ("big", "big_class")]
+    sets = [["store_id", col] for _, col in levels] + [["store_id"]]
+    grouped = df.groupingSets(sets, "store_id", *[col for _, col in levels]).agg(
+        *[F.sum(c).alias(c) for c in sums], F.sum("amount_7d").alias("amount_7d"), *[F.grouping(col).alias(f"_g_{col}") for _, col in levels]
+    )
+    level = F.lit("store")
+    name = F.lit(None).cast("string")
+    for lvl, col in reversed(levels):
+        hit = F.col(f"_g_{col}") == 0
+        level = F.when(hit, F.lit(lvl)).otherwise(level)
+        name = F.when(hit, F.col(col)).otherwise(name)
+    # the rolled-up report is small (stores × classes); materialise it so the ranking below
+    # does not recompute the impact plan for each of its uses
+    rolled = materialize(grouped.select("store_id", name.alias("class_name"), *sums, "amount_7d", level.alias("level")))
+    rank = store_display_rank(t.org_units).select("store_id", F.col("display_rank").alias("store_rank"))
     rolled = rolled.join(rank, "store_id", "left")
-    w = Window.partitionBy("level").orderBy(F.col("display_rank").asc_nulls_last(), F.col("store_id"), F.col("class_name").asc_nulls_last())
+    # display rank per level without a window over the whole level: per-store row counts are
+    # a small table (one row per level and store) whose exclusive running sum gives each
+    # store's offset; the rank within a store then orders its classes
+    per_store = rolled.groupBy("level", "store_id", "store_rank").agg(F.count(F.lit(1)).alias("_n"))
+    order = Window.partitionBy("level").orderBy(F.col("store_rank").asc_nulls_last(), F.col("store_id"))
+    offsets = per_store.select(
+        "level", "store_id", (F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")).alias("_offset")
+    )
+    within = Window.partitionBy("level", "store_id").orderBy(F.col("class_name").asc_nulls_last())
+    rolled = rolled.join(offsets, ["level", "store_id"], "left").withColumn(
+        "display_rank", (F.col("_offset") + F.rank().over(within)).cast("int")
+    )
     return rolled.select(
         "level",
         "store_id",
@@ -313,5 +330,5 @@ def plan_impact_rollup(t: RetailTables, settings: Settings = DEFAULT) -> DataFra
         safe_ratio(F.col("after_broken"), F.col("after_skcs")).alias("after_broken_rate"),
         safe_ratio(F.col("before_best_broken"), F.col("before_best_skcs")).alias("before_best_broken_rate"),
         safe_ratio(F.col("after_best_broken"), F.col("after_best_skcs")).alias("after_best_broken_rate"),
-        F.rank().over(w).cast("int").alias("display_rank"),
+        "display_rank",
     )

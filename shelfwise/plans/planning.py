@@ -17,6 +17,7 @@ from shelfwise.functions.dates import lit_date
 from shelfwise.functions.text import packed_curve, route_refno, size_order
 from shelfwise.operators.allocation import fill_by_remaining_skc_stock, fill_in_order
 from shelfwise.operators.graph import connected_components
+from shelfwise.operators.relational import materialize
 from shelfwise.plans import facts, stock
 from shelfwise.plans.dimensions import (
     delivery_day_char,
@@ -127,7 +128,10 @@ def allocate_replenishment(t: RetailTables, settings: Settings = DEFAULT) -> Dat
     )
     split = split.join(comps.select(F.col("node").alias("requested_sku_id"), "component"), "requested_sku_id", "inner")
     filled = _grouped_allocation(split, pools, "component", fill_in_order)
-    return passthrough.unionByName(filled)
+    # the allocation feeds the credit check and both order jobs: materialise it once in the
+    # shared checkpoint folder so the pandas stage runs once and later stages survive
+    # executor loss without recomputing it
+    return materialize(passthrough.unionByName(filled))
 
 
 def allocate_transfers(t: RetailTables, settings: Settings = DEFAULT, run_date: dt.date | None = None) -> DataFrame:
