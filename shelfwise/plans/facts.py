@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.memo import memoized
 from shelfwise.functions.dates import lit_date, parse_yyyymmdd, utc_date
+from shelfwise.operators.memo import memoized
 from shelfwise.operators.relational import latest_batch, latest_per_key
 from shelfwise.plans.dimensions import skus
 from shelfwise.sources.schemas import MONEY
@@ -80,11 +80,33 @@ def _with_fact_measures(df: DataFrame) -> DataFrame:
 
 @memoized
 def sales_lines(t: RetailTables) -> DataFrame:
-    """Clean sales with product attributes and the sale instant, for downstream jobs."""
+    """Clean sales with product attributes and the sale instant, for downstream jobs.
+
+    When the catalogue carries a materialised fact (``SALES_LINES``, e.g. written once a day
+    by ``write_sales_lines`` and read back partitioned by sale_date), jobs read it, so date
+    filters prune partitions instead of deduplicating all POS lines again.
+    """
+    if t.has(SALES_LINES):
+        return t.read(SALES_LINES)
     lines = _classified_lines(t.receipt_lines, t.org_units, t.sku_master).where(F.col("reject_reason").isNull())
     return _with_fact_measures(lines).drop("_store", "_sku", "reject_reason")
 
 
+SALES_LINES = "sales_lines"
+
+
+def write_sales_lines(t: RetailTables, path: str) -> None:
+    """Materialise the clean sales lines partitioned by sale_date (dates present are replaced)."""
+    from shelfwise.sources.sinks import write_partitions
+
+    write_partitions(sales_lines(t), path, ["sale_date"])
+
+
+def with_materialised_sales(t: RetailTables, path: str) -> RetailTables:
+    """A catalogue whose jobs read clean sales from a materialised fact folder."""
+    return t.with_table(SALES_LINES, t.spark.read.parquet(path))
+
+
 def load_sales_fact(t: RetailTables) -> DataFrame:
     """One current, valid line per line_id at a real store for a known SKU, dated by bill date."""
     return sales_lines(t).select(*SALES_FACT_COLUMNS)

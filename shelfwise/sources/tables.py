@@ -32,6 +32,10 @@ class RetailTables:
             self._frames[name] = reader.parquet(self.path(name))
         return self._frames[name]
 
+    def has(self, name: str) -> bool:
+        """Whether a frame for ``name`` was handed to the catalogue (derived tables only)."""
+        return name in self._frames
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in RAW_TABLES:
             raise AttributeError(name)

@@ -92,3 +92,15 @@ def test_store_rules_text_round_trip_keeps_nulls_and_text(spark, root):
         t = RetailTables(spark, f"{root}/{folder}")
         back = export.store_rules_text_export(t, tempfile.mkdtemp(prefix="shelfwise-test-") + "/rules")
         assert_same_rows(rows_of_spark(back), rows_of_spark(t.store_rules), "store_rules_text_export")
+
+
+def test_materialised_sales_fact_gives_same_results(spark, root):
+    from shelfwise.plans import sales
+
+    t = RetailTables(spark, f"{root}/sf0.01")
+    path = tempfile.mkdtemp(prefix="shelfwise-test-") + "/sales_lines"
+    facts.write_sales_lines(t, path)
+    m = facts.with_materialised_sales(RetailTables(spark, f"{root}/sf0.01"), path)
+    assert_same_rows(rows_of_spark(sales.best_sellers(m)), rows_of_spark(sales.best_sellers(t)), "best_sellers")
+    plan = sales.daily_sales(m)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "sale_date" in plan
