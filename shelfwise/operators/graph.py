@@ -8,29 +8,39 @@ from pyspark.sql import functions as F
 from shelfwise.operators.relational import materialize
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 50) -> DataFrame:
+def connected_components(edges: DataFrame, max_iterations: int = 100, checkpoint_every: int = 4) -> DataFrame:
     """Label every node of an undirected graph (columns src, dst) with the smallest node id
     of its component.
 
-    Each round joins the labels to the edges and keeps the minimum label seen by each node;
-    it stops when no label changes. Labels are checkpointed every few rounds so the plan
-    and lineage stay short however many rounds the graph needs.
+    Each round gives every node the smallest label among itself and its neighbours and
+    flags whether it changed; the round's labels are persisted and counted once, and the
+    loop stops when no label changed. Every few rounds the labels are checkpointed to the
+    shared folder, so lineage stays short however many rounds the graph needs.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
+    both = materialize(both.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
     labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = labels.select("node", F.least("label", "node").alias("label"))
+    labels = materialize(labels.select("node", F.least("label", "node").alias("label")))
+    previous = None
     for i in range(max_iterations):
-        spread = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), F.col("label").alias("cand"))
-        new = (
-            labels.join(spread, "node", "left")
-            .groupBy("node")
-            .agg(F.least(F.min("label"), F.coalesce(F.min("cand"), F.min("label"))).alias("label"))
+        cand = (
+            both.join(labels, both["src"] == labels["node"])
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.min("label").alias("cand"))
         )
-        if i % 3 == 2:
+        new = labels.join(cand, "node", "left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
+            F.coalesce(F.col("cand") < F.col("label"), F.lit(False)).alias("changed"),
+        )
+        new = new.persist()
+        changed = new.where(F.col("changed")).count()
+        if i % checkpoint_every == checkpoint_every - 1:
             new = materialize(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
+        if previous is not None:
+            previous.unpersist()
+        previous = new
+        labels = new.select("node", "label")
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")

@@ -209,3 +209,13 @@ def test_sales_quarantine_reasons(spark):
     got = sorted((r["line_id"], r["reject_reason"]) for r in facts.rejected_sales_lines(t).collect())
     assert got == [(2, "unknown sku"), (3, "non-store"), (4, "status")]
     assert [r["line_id"] for r in facts.load_sales_fact(t).collect()] == [1]
+
+
+def test_connected_components(spark):
+    from shelfwise.operators.graph import connected_components
+
+    # a chain 1-2-3-4-5 (needs several rounds), a pair 10-11 and a star around 20
+    edges = [(1, 2), (2, 3), (3, 4), (4, 5), (11, 10), (20, 21), (20, 22), (23, 20)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 10: 10, 11: 10, 20: 20, 21: 20, 22: 20, 23: 20}
