@@ -104,3 +104,21 @@ def test_materialised_sales_fact_gives_same_results(spark, root):
     assert_same_rows(rows_of_spark(sales.best_sellers(m)), rows_of_spark(sales.best_sellers(t)), "best_sellers")
     plan = sales.daily_sales(m)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "sale_date" in plan
+
+
+def test_publish_reruns_are_idempotent(spark, root):
+    from shelfwise.plans import publish
+
+    t = RetailTables(spark, f"{root}/sf0.01")
+    scratch = tempfile.mkdtemp(prefix="shelfwise-test-")
+    day = dt.date(2026, 6, 28)
+    publish.publish_sales_fact(t, f"{scratch}/fact", f"{scratch}/quarantine")
+    before = spark.read.parquet(f"{scratch}/fact").count()
+    publish.publish_sales_fact(t, f"{scratch}/fact", f"{scratch}/quarantine", lo=day, hi=day)
+    assert spark.read.parquet(f"{scratch}/fact").count() == before == facts.load_sales_fact(t).count()
+    first = publish.publish_model_outputs(t, f"{scratch}/model").count()
+    assert publish.publish_model_outputs(t, f"{scratch}/model").count() == first
+    publish.publish_turnover_features(t, f"{scratch}/features")
+    n = spark.read.parquet(f"{scratch}/features").count()
+    publish.publish_turnover_features(t, f"{scratch}/features")
+    assert spark.read.parquet(f"{scratch}/features").count() == n
