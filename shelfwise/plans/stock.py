@@ -14,7 +14,7 @@ from shelfwise.functions.ratios import safe_ratio
 from shelfwise.operators.memo import memoized
 from shelfwise.operators.relational import carry_forward_snapshot, merge_measures
 from shelfwise.plans import facts
-from shelfwise.plans.dimensions import in_season_products, in_season_skus, org_id_of, store_attributes
+from shelfwise.plans.dimensions import in_season_skus, org_id_of, store_attributes
 from shelfwise.sources.tables import RetailTables
 
 
@@ -376,22 +376,3 @@ def stock_reconciliation(t: RetailTables, settings: Settings = DEFAULT) -> DataF
         "unmatched_zero_rows",
         safe_ratio(F.col("unmatched_zero_rows"), F.col("unmatched_rows")).alias("unmatched_zero_ratio"),
     )
-
-
-__all__ = [
-    "available_stock",
-    "day_end",
-    "first_distribution",
-    "in_season_products",
-    "in_transit_as_of",
-    "in_transit_snapshot",
-    "network_stock",
-    "projected_stock",
-    "stock_backfill",
-    "stock_on_hand",
-    "stock_reconciliation",
-    "stock_rollforward",
-    "stock_snapshot_day_end",
-    "stocked_store_count",
-    "target_stock_activation",
-]

@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.relational import latest_per_key
+from shelfwise.operators.relational import latest_per_key, materialize
 from shelfwise.plans import facts
 from shelfwise.session import checkpoint_dir
 from shelfwise.sources.schemas import RECEIPT_LINES, STOCK_MOVES, SUM_MONEY
@@ -74,7 +74,7 @@ def merge_versions(spark: SparkSession, batch: DataFrame, store_path: str, bucke
         old = spark.read.schema(newest.schema).parquet(store_path).where(F.col("bucket").isin(touched))
         merged = latest_per_key(old.unionByName(newest), ["line_id"], [F.col("loaded_at").desc()])
         # materialise before overwriting the buckets the merge is reading
-        merged = merged.checkpoint()
+        merged = materialize(merged)
     else:
         merged = newest
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(store_path)
