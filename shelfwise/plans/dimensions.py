@@ -244,17 +244,20 @@ def store_skc_blocklist(store_rules: DataFrame, sku_master: DataFrame, org_units
         & (F.col("start_date") < today)
         & (F.col("end_date").isNull() | (today < F.col("end_date")))
     ).select("store_id", "product_id", "color_code")
-    skcs = sku_master.select(F.col("product_id").alias("p"), F.col("color_code").alias("c")).distinct()
-    matched = pauses.join(
-        skcs,
-        (pauses["product_id"].isNull() | (pauses["product_id"] == F.col("p")))
-        & (pauses["color_code"].isNull() | (pauses["color_code"] == F.col("c"))),
-        "inner",
+    skcs = sku_master.select("product_id", "color_code").distinct()
+    # one equi-join per pause scope instead of one join on an OR condition, which Spark could
+    # only run as a nested loop over pauses × SKCs
+    store_wide = pauses.where(F.col("product_id").isNull()).select("store_id").distinct().crossJoin(skcs)
+    whole_product = pauses.where(F.col("product_id").isNotNull() & F.col("color_code").isNull()).select("store_id", "product_id").join(
+        skcs, "product_id"
     )
-    return matched.select("store_id", F.col("p").alias("product_id"), F.col("c").alias("color_code")).distinct()
+    one_skc = pauses.where(F.col("product_id").isNotNull() & F.col("color_code").isNotNull()).join(
+        skcs, ["product_id", "color_code"], "left_semi"
+    )
+    cols = ["store_id", "product_id", "color_code"]
+    return store_wide.select(*cols).unionByName(whole_product.select(*cols)).unionByName(one_skc.select(*cols)).distinct()
 
 
-@memoized
 def franchise_credit(org_units: DataFrame) -> DataFrame:
     """Franchise stores with their dealer's discount, threshold, available credit and qualification."""
     return org_units.where((F.col("org_type") == "store") & (F.col("store_kind") == "franchise")).select(

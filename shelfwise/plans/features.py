@@ -71,8 +71,7 @@ def hourly_profile(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
         F.sum("line_amount").alias("amount")
     )
     days = by_hour.select("store_id", "day_date").distinct()
-    hours = t.spark.range(24).select(F.col("id").cast("int").alias("hour"))
-    grid = days.crossJoin(F.broadcast(hours))
+    grid = days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
     values = grid.join(by_hour, ["store_id", "day_date", "hour"], "left").select(
         "store_id", "day_date", "hour", F.coalesce("amount", F.lit(0)).cast(SUM_MONEY).alias("value")
     )

@@ -288,8 +288,7 @@ def weekday_weights(t: RetailTables, year: int = 2025) -> DataFrame:
         F.sum("line_amount").alias("day_amount"), F.count(F.lit(1)).alias("n")
     )
     annual = by_day.groupBy("store_id").agg(F.sum("day_amount").alias("annual"))
-    weekdays = t.spark.range(1, 8).select(F.col("id").cast("int").alias("weekday"))
-    grid = annual.where(F.col("annual") != 0).crossJoin(F.broadcast(weekdays))
+    grid = annual.where(F.col("annual") != 0).withColumn("weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
     store_w = (
         grid.join(by_day, ["store_id", "weekday"], "left")
         .join(owned, "store_id", "left")
