@@ -110,6 +110,17 @@ def org_id_of(org_units: DataFrame, code: str) -> DataFrame:
     return org_units.where(F.col("org_code") == code).select("org_id")
 
 
+def org_id_value(org_units: DataFrame, code: str | None = None, org_type: str | None = None):
+    """The id of the org with this code (or of the one org of this type) as a scalar
+    subquery column, for attaching a single id to every row without a join."""
+    cond = F.lit(True)
+    if code is not None:
+        cond = cond & (F.col("org_code") == code)
+    if org_type is not None:
+        cond = cond & (F.col("org_type") == org_type)
+    return org_units.where(cond).agg(F.max("org_id")).scalar()
+
+
 @memoized
 def skus(sku_master: DataFrame) -> DataFrame:
     """SKUs with the derived fields most jobs need (micro class fallback, numeric size order)."""
@@ -195,7 +206,11 @@ def in_season_skus(sku_master: DataFrame, settings: Settings = DEFAULT) -> DataF
 
 
 def target_assortment(sku_master: DataFrame, org_units: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """In-season products once per region, dated D. Regions are a handful of rows."""
+    """In-season products once per region, dated D.
+
+    The result is by definition every in-season product paired with every region; regions
+    are a handful of rows of the org table, broadcast to the product rows.
+    """
     regions = org_units.where(F.col("org_type") == "region").select(F.col("org_id").alias("region_id"))
     return (
         in_season_products(sku_master, settings)

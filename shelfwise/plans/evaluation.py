@@ -14,7 +14,7 @@ from shelfwise.functions.dates import lit_date
 from shelfwise.functions.ratios import safe_ratio
 from shelfwise.operators.relational import materialize, merge_measures, union_all
 from shelfwise.plans import facts, stock
-from shelfwise.plans.dimensions import org_id_of, skus, store_attributes, store_display_rank
+from shelfwise.plans.dimensions import org_id_of, org_id_value, skus, store_attributes, store_display_rank
 from shelfwise.plans.sales import best_sellers, sales_between
 from shelfwise.plans.sizes import before_after_flags, size_flags
 from shelfwise.sources.schemas import SUM_MONEY
@@ -82,8 +82,11 @@ def transfer_vs_actual(t: RetailTables, lo: dt.date = LO, hi: dt.date = HI) -> D
 
 def plan_evaluation_summary(t: RetailTables, lo: dt.date = LO, hi: dt.date = HI, settings: Settings = DEFAULT) -> DataFrame:
     """Per day, move type and side: quantity, routes, SKCs, senders and receivers."""
-    wh = org_id_of(t.org_units, settings.central_warehouse).select(F.col("org_id").alias("send_org_id"))
-    rep = replenishment_vs_actual(t, lo, hi, settings).crossJoin(F.broadcast(wh)).withColumnRenamed("store_id", "receive_org_id")
+    rep = (
+        replenishment_vs_actual(t, lo, hi, settings)
+        .withColumn("send_org_id", org_id_value(t.org_units, code=settings.central_warehouse))
+        .withColumnRenamed("store_id", "receive_org_id")
+    )
     rep = rep.withColumn("move_type", F.lit("replenish"))
     tra = transfer_vs_actual(t, lo, hi).withColumn("move_type", F.lit("transfer"))
     both = rep.unionByName(tra)

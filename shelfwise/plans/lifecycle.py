@@ -113,15 +113,14 @@ def pace_classification(t: RetailTables, settings: Settings = DEFAULT) -> DataFr
 def pace_class_counts(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """SKC counts per season and tiny class for every observed pace class, zero-filled."""
     classes = pace_classification(t, settings)
-    groups = classes.select("year_id", "quarter_id", "tiny_class").distinct()
-    observed = classes.select("pace_class").distinct()
-    grid = groups.crossJoin(F.broadcast(observed))
-    counts = classes.groupBy("year_id", "quarter_id", "tiny_class", "pace_class").agg(F.count(F.lit(1)).alias("skc_count"))
-    keys = ["year_id", "quarter_id", "tiny_class", "pace_class"]
-    cond = [grid[k].eqNullSafe(counts[k]) for k in keys]
-    return grid.join(counts, cond, "left").select(
-        *[grid[k] for k in keys], F.coalesce(counts["skc_count"], F.lit(0)).alias("skc_count")
-    )
+    keys = ["year_id", "quarter_id", "tiny_class"]
+    # one column per observed class (a handful), then back to one row per group and class
+    wide = classes.groupBy(*keys).pivot("pace_class").agg(F.count(F.lit(1)))
+    observed = [c for c in wide.columns if c not in keys]
+    if not observed:
+        return classes.select(*keys, "pace_class", F.lit(0).cast("long").alias("skc_count")).where(F.lit(False))
+    long = wide.unpivot(keys, observed, "pace_class", "skc_count")
+    return long.select(*keys, "pace_class", F.coalesce("skc_count", F.lit(0)).cast("long").alias("skc_count"))
 
 
 def pace_exceptions(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
@@ -254,7 +253,7 @@ def season_overview(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
         safe_ratio(z["sold_qty"], total, 0.0).alias("sell_through"),
         safe_ratio(F.col("broken"), F.col("flagged"), 0.0).alias("broken_rate"),
     )
-    return out.crossJoin(comp)
+    return out.withColumn("comp_growth", comp.scalar())
 
 
 def store_scorecard(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfwise.functions.dates import iso_weekday, lit_date, prior_year_same_wee
 from shelfwise.functions.ratios import safe_ratio
 from shelfwise.operators.memo import memoized
 from shelfwise.plans import facts
-from shelfwise.plans.dimensions import in_season_products, store_attributes
+from shelfwise.plans.dimensions import in_season_products, org_id_value, store_attributes
 from shelfwise.sources.schemas import SUM_MONEY
 from shelfwise.sources.tables import RetailTables
 
@@ -311,11 +311,9 @@ def weekday_weights(t: RetailTables, year: int = 2025) -> DataFrame:
         .where(F.col("org_id").isNotNull() & (F.col("den") != 0))
         .select("org_id", "org_level", "weekday", (F.col("num").cast("double") / F.col("den").cast("double")).alias("weight"))
     )
-    root_id = t.org_units.where(F.col("org_type") == "root").select("org_id")
     root = (
         store_w.groupBy("weekday")
         .agg(F.avg("weight").alias("weight"))
-        .crossJoin(F.broadcast(root_id))
-        .select("org_id", F.lit("root").alias("org_level"), "weekday", "weight")
+        .select(org_id_value(t.org_units, org_type="root").alias("org_id"), F.lit("root").alias("org_level"), "weekday", "weight")
     )
     return stores_out.unionByName(areas).unionByName(root)
