@@ -110,7 +110,7 @@ def publish_export_statuses(t: RetailTables, path: str, cutoff: dt.datetime) ->
     if _table_exists(spark, path):
         merged = materialize(quality.merge_statuses(spark.read.parquet(path), new))
     else:
-        merged = quality.merge_statuses(new.limit(0), new)
+        merged = quality.merge_statuses(new.where(F.lit(False)), new)
     sinks.write_overwrite(merged, path)
     return spark.read.parquet(path)
 
