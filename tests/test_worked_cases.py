@@ -219,3 +219,19 @@ def test_connected_components(spark):
     df = spark.createDataFrame(edges, "src long, dst long")
     got = {r["node"]: r["component"] for r in connected_components(df).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 10: 10, 11: 10, 20: 20, 21: 20, 22: 20, 23: 20}
+
+
+def test_sql_with_run_dates_and_registered_function(spark):
+    import pandas as pd
+
+    from shelfwise.functions.sql import register_function, sql_with_params
+
+    df = spark.createDataFrame([(D,), (D + dt.timedelta(days=1),), (dt.date(2026, 6, 22),)], "day date")
+    got = sql_with_params(spark, "SELECT count(*) AS n FROM {t} WHERE day >= :week_start AND day <= :d", D, t=df).first()["n"]
+    assert got == 2
+
+    def doubled(s: pd.Series) -> pd.Series:
+        return s * 2
+
+    register_function(spark, "doubled_qty", doubled, "long")
+    assert spark.sql("SELECT doubled_qty(CAST(21 AS BIGINT)) AS v").first()["v"] == 42
