@@ -1,22 +1 @@
-, lines AS (
-    SELECT store_id, sale_date, CAST((epoch_us(sold_at) // 3600000000) % 24 AS INTEGER) AS hour, line_amount
-    FROM clean_sales WHERE sold_at IS NOT NULL AND sale_date BETWEEN DATE '2025-06-28' AND DATE '2026-06-28'
-)
-, days AS (SELECT DISTINCT store_id, sale_date FROM lines)
-, vals AS (
-    SELECT d.store_id, d.sale_date, h.hour, coalesce((SELECT sum(l.line_amount) FROM lines l WHERE l.store_id = d.store_id AND l.sale_date = d.sale_date AND l.hour = h.hour), 0) AS v
-    FROM days d CROSS JOIN (SELECT CAST(range AS INTEGER) AS hour FROM range(24)) h
-)
-, ranked AS (SELECT *, row_number() OVER (PARTITION BY store_id, hour ORDER BY v) AS rn, count(*) OVER (PARTITION BY store_id, hour) AS n FROM vals)
-, q AS (
-    SELECT store_id, hour, max(v) FILTER (WHERE rn = CAST(ceil(n * 0.25) AS BIGINT)) AS q1, max(v) FILTER (WHERE rn = CAST(ceil(n * 0.75) AS BIGINT)) AS q3
-    FROM ranked GROUP BY 1, 2
-)
-, avgs AS (
-    SELECT v.store_id, v.hour, avg(CASE WHEN v.v BETWEEN q.q1 - 3 * (q.q3 - q.q1) AND q.q3 + 3 * (q.q3 - q.q1) THEN CAST(v.v AS DOUBLE) END) AS avg_turnover
-    FROM vals v JOIN q USING (store_id, hour) GROUP BY 1, 2
-)
-SELECT store_id, hour, avg_turnover,
-       CASE WHEN bool_or(avg_turnover IS NULL) OVER (PARTITION BY store_id) THEN NULL
-            ELSE avg_turnover / CASE WHEN sum(avg_turnover) OVER (PARTITION BY store_id) = 0 THEN 1 ELSE sum(avg_turnover) OVER (PARTITION BY store_id) END END AS share
-FROM avgs
+SELECT store_id, hour, avg_turnover, share FROM profile
