@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import packing, passage_dedup, source_mix
+from shelfwise.llm import near_duplicates, packing, passage_dedup, site_quality, source_mix
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +28,14 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the passages that earlier documents hold too."""
     return passage_dedup.without_repeats(table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality from its text and its site, and whether it is kept."""
+    scored = site_quality.score_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return scored.select("doc_id", "source", "lang", "evidence", "prior", "quality", "kept")
