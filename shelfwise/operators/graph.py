@@ -1,4 +1,4 @@
-"""Connected components of an edge list by iterative min-label propagation."""
+"""Connected components of an edge list by alternating star steps."""
 
 from __future__ import annotations
 
@@ -8,39 +8,38 @@ from pyspark.sql import functions as F
 from shelfwise.operators.relational import materialize
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100, checkpoint_every: int = 4) -> DataFrame:
-    """Label every node of an undirected graph (columns src, dst) with the smallest node id
-    of its component.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect the larger neighbours of every node to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("least"))
+    larger = both.where("dst > src").join(least, "src")
+    return larger.select(F.col("dst").alias("src"), F.least("src", "least").alias("dst")).distinct()
 
-    Each round gives every node the smallest label among itself and its neighbours and
-    flags whether it changed; the round's labels are persisted and counted once, and the
-    loop stops when no label changed. Every few rounds the labels are checkpointed to the
-    shared folder, so lineage stays short however many rounds the graph needs.
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect every node and its smaller neighbours to the smallest of these."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    around = edges.join(least, "src").where("dst > least").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    return around.unionByName(least.withColumnRenamed("least", "dst")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of an undirected graph (columns src, dst) with the smallest node id of
+    its component: node, component.
+
+    Alternating large-star and small-star steps turn each component into a star around its
+    smallest node. That takes a number of rounds that grows with the logarithm of the longest
+    path. The loop ends when a round changes no edge, never earlier. Edges with a NULL end are
+    ignored; a node that has only an edge to itself is a component of its own.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
-    labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = materialize(labels.select("node", F.least("label", "node").alias("label")))
-    previous = None
-    for i in range(max_iterations):
-        cand = (
-            both.join(labels, both["src"] == labels["node"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("cand"))
-        )
-        new = labels.join(cand, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-            F.coalesce(F.col("cand") < F.col("label"), F.lit(False)).alias("changed"),
-        )
-        new = new.persist()
-        changed = new.where(F.col("changed")).count()
-        if i % checkpoint_every == checkpoint_every - 1:
-            new = materialize(new)
-        if previous is not None:
-            previous.unpersist()
-        previous = new
-        labels = new.select("node", "label")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    known = edges.where("src is not null and dst is not null").select("src", "dst")
+    loops = known.where("src = dst").select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    stars = materialize(known.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    checksum = [F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))]
+    before, now = None, stars.agg(*checksum).first()
+    while now != before:
+        stars = materialize(_small_star(_large_star(stars)))
+        before, now = now, stars.agg(*checksum).first()
+    reached = stars.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    centres = stars.select(F.col("dst").alias("node"), F.col("dst").alias("component"))
+    return reached.unionByName(centres).unionByName(loops).groupBy("node").agg(F.min("component").alias("component"))
