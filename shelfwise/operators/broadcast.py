@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # on-disk (compressed) bytes a reference dimension may read and still be broadcast
-DIMENSION_BROADCAST_LIMIT = 64 * 1024 * 1024
+DIMENSION_BROADCAST_LIMIT = 16 * 1024 * 1024
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -28,5 +28,8 @@ def input_bytes(df: DataFrame) -> int:
 
 
 def small_dimension(df: DataFrame, limit: int = DIMENSION_BROADCAST_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when the files it reads fit the limit, else unchanged."""
-    return F.broadcast(df) if input_bytes(df) <= limit else df
+    """``df`` with a broadcast hint when the files it reads fit the limit, else unchanged.
+
+    The size of a frame that reads no files is unknown, so it gets no hint.
+    """
+    return F.broadcast(df) if 0 < input_bytes(df) <= limit else df

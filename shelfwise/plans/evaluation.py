@@ -24,11 +24,13 @@ SKC = ["product_id", "color_code"]
 LO, HI = dt.date(2026, 6, 3), dt.date(2026, 6, 28)
 
 
-def _model_moves(t: RetailTables, kind: str, lo: dt.date, hi: dt.date) -> DataFrame:
-    rows = t.model_outputs.where(
-        (F.col("output_kind") == kind) & (F.col("send_date") >= lit_date(lo)) & (F.col("send_date") <= lit_date(hi))
-    )
-    return facts.current_model_outputs(rows)
+def _model_moves(t: RetailTables, kinds: list[str], lo: dt.date, hi: dt.date) -> DataFrame:
+    """Current model rows sent in a range of dates.
+
+    The batch is chosen before the dates, as a newer batch may send the same goods on another day.
+    """
+    current = facts.current_model_outputs(t.model_outputs.where(F.col("output_kind").isin(kinds)))
+    return current.where(F.col("send_date").between(lit_date(lo), lit_date(hi)))
 
 
 def _actual_moves(t: RetailTables, kind: str, lo: dt.date, hi: dt.date) -> DataFrame:
@@ -45,7 +47,7 @@ def replenishment_vs_actual(t: RetailTables, lo: dt.date = LO, hi: dt.date = HI,
     wh = org_id_of(t.org_units, settings.central_warehouse).withColumnRenamed("org_id", "send_org_id")
     keys = ["day_date", "store_id", *SKC]
     model = (
-        _model_moves(t, "replenish", lo, hi)
+        _model_moves(t, ["replenish"], lo, hi)
         .select(F.col("send_date").alias("day_date"), F.col("receive_org_id").alias("store_id"), *SKC, F.col("qty").alias("model_qty"))
         .join(open_stores, "store_id", "left_semi")
     )
@@ -65,7 +67,7 @@ def transfer_vs_actual(t: RetailTables, lo: dt.date = LO, hi: dt.date = HI) -> D
     rcv = open_ids.select(F.col("store_id").alias("receive_org_id"))
     keys = ["day_date", "send_org_id", "receive_org_id", *SKC]
     model = (
-        _model_moves(t, "transfer", lo, hi)
+        _model_moves(t, ["transfer"], lo, hi)
         .select(F.col("send_date").alias("day_date"), "send_org_id", "receive_org_id", *SKC, F.col("qty").alias("model_qty"))
         .join(snd, "send_org_id", "left_semi")
         .join(rcv, "receive_org_id", "left_semi")
@@ -116,11 +118,7 @@ def plan_adherence(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     mon = settings.week_start - dt.timedelta(days=7)
     sun = mon + dt.timedelta(days=6)
     sku = t.sku_master.select("sku_id", "year_id", "quarter_id")
-    model = facts.current_model_outputs(
-        t.model_outputs.where(
-            F.col("output_kind").isin("replenish", "transfer") & (F.col("send_date") >= lit_date(mon)) & (F.col("send_date") <= lit_date(sun))
-        )
-    ).select("send_org_id", "receive_org_id", "sku_id", F.coalesce("qty", F.lit(0)).alias("model_qty"))
+    model = _model_moves(t, ["replenish", "transfer"], mon, sun).select("send_org_id", "receive_org_id", "sku_id", F.coalesce("qty", F.lit(0)).alias("model_qty"))
     actual = facts.load_shipments(t).where(
         F.col("move_kind").isin("replenish", "transfer") & (F.col("send_date") >= lit_date(mon)) & (F.col("send_date") <= lit_date(sun))
     ).select("send_org_id", "receive_org_id", "sku_id", F.col("send_qty").alias("actual_qty"))
@@ -177,11 +175,7 @@ def sales_gain_loss(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     label_mon = label - dt.timedelta(days=label.weekday())
     cities = store_attributes(t.org_units).select("store_id", "city_id")
     sku = t.sku_master.select("sku_id", *SKC, "tag_price")
-    model = facts.current_model_outputs(
-        t.model_outputs.where(
-            F.col("output_kind").isin("replenish", "transfer", "return") & (F.col("send_date") >= lit_date(mon1)) & (F.col("send_date") <= lit_date(d1))
-        )
-    ).select("send_org_id", "receive_org_id", "sku_id", F.coalesce("qty", F.lit(0)).alias("q"), F.lit("model").alias("side"))
+    model = _model_moves(t, ["replenish", "transfer", "return"], mon1, d1).select("send_org_id", "receive_org_id", "sku_id", F.coalesce("qty", F.lit(0)).alias("q"), F.lit("model").alias("side"))
     actual = facts.load_shipments(t).where((F.col("send_date") >= lit_date(mon1)) & (F.col("send_date") <= lit_date(d1))).select(
         "send_org_id", "receive_org_id", "sku_id", F.col("send_qty").alias("q"), F.lit("actual").alias("side")
     )

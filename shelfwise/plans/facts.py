@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,6 +94,21 @@ def sales_lines(t: RetailTables) -> DataFrame:
     return _with_fact_measures(lines).drop("_store", "_sku", "reject_reason")
 
 
+def sales_lines_between(t: RetailTables, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Clean sales of a range of dates, without sorting out the versions of all other lines.
+
+    The dates select, at the scan, the lines with any version billed in the range. Their newest
+    versions are then filtered again, as a correction may have moved a line to another date.
+    """
+    in_range = F.col("sale_date").between(lit_date(lo), lit_date(hi))
+    if t.has(SALES_LINES):
+        return t.read(SALES_LINES).where(in_range)
+    billed = t.receipt_lines.where(F.col("bill_date").between(f"{lo:%Y%m%d}", f"{hi:%Y%m%d}")).select("line_id").distinct()
+    versions = t.receipt_lines.join(billed, "line_id", "left_semi")
+    lines = _classified_lines(versions, t.org_units, t.sku_master).where(F.col("reject_reason").isNull())
+    return _with_fact_measures(lines).drop("_store", "_sku", "reject_reason").where(in_range)
+
+
 SALES_LINES = "sales_lines"
 
 

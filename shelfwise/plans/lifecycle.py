@@ -263,11 +263,14 @@ def store_scorecard(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     stock_d = (
         stock.day_end(t, d).groupBy(F.col("org_id").alias("store_id")).agg(F.sum("on_hand_qty").cast("long").alias("stock_qty"))
     )
-    sales = sales_between(t, mon - dt.timedelta(days=7), d).groupBy("store_id").agg(
-        F.coalesce(F.sum(F.when(F.col("sale_date") > lit_date(d - dt.timedelta(days=14)), F.col("qty"))), F.lit(0))
+    two_weeks, last_monday = d - dt.timedelta(days=13), mon - dt.timedelta(days=7)
+    sales = sales_between(t, min(two_weeks, last_monday), d).groupBy("store_id").agg(
+        F.coalesce(F.sum(F.when(F.col("sale_date") >= lit_date(two_weeks), F.col("qty"))), F.lit(0))
         .cast("long")
         .alias("qty_14d"),
-        F.coalesce(F.sum(F.when(F.col("sale_date") < lit_date(mon), F.col("qty"))), F.lit(0)).cast("long").alias("last_week_qty"),
+        F.coalesce(F.sum(F.when(F.col("sale_date").between(lit_date(last_monday), lit_date(mon - dt.timedelta(days=1))), F.col("qty"))), F.lit(0))
+        .cast("long")
+        .alias("last_week_qty"),
     )
     br = broken_size_rate(t, settings).select("store_id", "broken_rate")
     bb = best_seller_broken_rate(t, settings).select("store_id", "best_broken_rate")

@@ -91,7 +91,7 @@ def publish_allocation(t: RetailTables, path: str, flags_path: str, settings: Se
     flag = t.spark.createDataFrame(
         [("replenish_model", settings.decision_date, "1")], "category string, day_date date, status string"
     ).withColumn("logged_at", F.current_timestamp())
-    sinks.write_partitions(flag, flags_path, ["day_date"])
+    sinks.write_partitions(flag, flags_path, ["day_date", "category"])
 
 
 def publish_replenishment_orders(t: RetailTables, path: str, settings: Settings = DEFAULT) -> None:

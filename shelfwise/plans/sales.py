@@ -20,6 +20,10 @@ from shelfwise.sources.schemas import SUM_MONEY
 from shelfwise.sources.tables import RetailTables
 
 
+# up to this many days, finding the lines of the range first costs less than sorting out all lines
+SHORT_RANGE_DAYS = 31
+
+
 def clean_sales(t: RetailTables) -> DataFrame:
     """The clean sales lines with product attributes (see ``facts.sales_lines``)."""
     return facts.sales_lines(t)
@@ -27,6 +31,9 @@ def clean_sales(t: RetailTables) -> DataFrame:
 
 @memoized
 def sales_between(t: RetailTables, lo: dt.date | None, hi: dt.date) -> DataFrame:
+    """Clean sales of a range of dates, both included (``lo`` None = from the start)."""
+    if lo is not None and (hi - lo).days < SHORT_RANGE_DAYS:
+        return facts.sales_lines_between(t, lo, hi)
     s = clean_sales(t)
     cond = F.col("sale_date") <= lit_date(hi)
     if lo is not None:
@@ -288,13 +295,13 @@ def weekday_weights(t: RetailTables, year: int = 2025) -> DataFrame:
         F.sum("line_amount").alias("day_amount"), F.count(F.lit(1)).alias("n")
     )
     annual = by_day.groupBy("store_id").agg(F.sum("day_amount").alias("annual"))
-    grid = annual.where(F.col("annual") != 0).withColumn("weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
+    grid = annual.withColumn("weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
     store_w = (
         grid.join(by_day, ["store_id", "weekday"], "left")
         .join(owned, "store_id", "left")
         .withColumn("weight", F.try_divide(F.coalesce("day_amount", F.lit(0)).cast("double"), F.col("annual").cast("double")))
     )
-    stores_out = store_w.select(F.col("store_id").alias("org_id"), F.lit("store").alias("org_level"), "weekday", "weight")
+    stores_out = store_w.where(F.col("annual") != 0).select(F.col("store_id").alias("org_id"), F.lit("store").alias("org_level"), "weekday", "weight")
     sold = store_w.where(F.coalesce(F.col("n"), F.lit(0)) > 0)
 
     # cities and regions in one grouping-sets aggregate over the stores that sold on the weekday

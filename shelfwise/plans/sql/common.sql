@@ -119,16 +119,16 @@ weights AS (
             SELECT c.store_id, isodow(c.sale_date) AS weekday, sum(c.line_amount) AS amt
             FROM clean_sales c WHERE c.store_id IN (SELECT store_id FROM owned) AND year(c.sale_date) = 2025 GROUP BY 1, 2
         ),
-        annual AS (SELECT store_id, sum(amt) AS annual FROM by_day GROUP BY 1 HAVING sum(amt) <> 0),
+        annual AS (SELECT store_id, sum(amt) AS annual FROM by_day GROUP BY 1),
         grid AS (
             SELECT a.store_id, w.weekday, a.annual, coalesce(b.amt, 0) AS amt, b.amt IS NOT NULL AS sold, o.city_id, o.region_id
             FROM annual a CROSS JOIN range(1, 8) w(weekday)
             LEFT JOIN by_day b ON b.store_id = a.store_id AND b.weekday = w.weekday JOIN owned o ON o.store_id = a.store_id
         )
-        SELECT store_id AS org_id, 'store' AS org_level, weekday, CAST(amt AS DOUBLE) / CAST(annual AS DOUBLE) AS weight FROM grid
+        SELECT store_id AS org_id, 'store' AS org_level, weekday, CAST(amt AS DOUBLE) / CAST(annual AS DOUBLE) AS weight FROM grid WHERE annual <> 0
         UNION ALL SELECT city_id, 'city', weekday, CAST(sum(amt) AS DOUBLE) / CAST(sum(annual) AS DOUBLE) FROM grid WHERE sold AND city_id IS NOT NULL GROUP BY city_id, weekday HAVING sum(annual) <> 0
         UNION ALL SELECT region_id, 'region', weekday, CAST(sum(amt) AS DOUBLE) / CAST(sum(annual) AS DOUBLE) FROM grid WHERE sold AND region_id IS NOT NULL GROUP BY region_id, weekday HAVING sum(annual) <> 0
-        UNION ALL SELECT (SELECT org_id FROM org_units WHERE org_type = 'root'), 'root', weekday, avg(CAST(amt AS DOUBLE) / CAST(annual AS DOUBLE)) FROM grid GROUP BY weekday
+        UNION ALL SELECT (SELECT org_id FROM org_units WHERE org_type = 'root'), 'root', weekday, avg(CAST(amt AS DOUBLE) / CAST(annual AS DOUBLE)) FROM grid WHERE annual <> 0 GROUP BY weekday
     )
 ),
 daily_target AS (
