@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from shelfwise.llm.store import stored
+from shelfwise.llm.store import bounded_sample, stored
 from shelfwise.llm.text import Block, blocks, hash_runs, split_words, word_hashes
 
-# labelled documents that the classifier is fitted on at most, chosen by the hash of their id
+# about how many labelled documents the classifier is fitted on at most, chosen by the hash of their id
 LABELLED_ROWS = 50_000
 KEEP_FROM = 0.5
 
@@ -123,7 +123,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, site: str = "source", se
     slim = docs.select(F.col("doc_id").alias("_id"), F.col(site).alias("_site"), F.col(section).alias("_section"), "text")
     seen = stored(described(slim).drop("text"))
     marks = labels.where("quality in (0, 1)").groupBy(F.col("doc_id").alias("_id")).agg(F.avg("quality").alias("_good")).where("_good != 0.5")
-    sample = seen.join(marks, "_id").orderBy(F.xxhash64("_id"), *features).limit(LABELLED_ROWS).select(*features, "_good").toPandas()
+    sample = bounded_sample(seen.join(marks, "_id").select("_id", *features, "_good"), "_id", LABELLED_ROWS).toPandas()
     good = (sample["_good"] > 0.5).to_numpy(float)
     weights = fit_logistic(sample[features].to_numpy(float), good)
     evidence = F.lit(float(weights[-1]))

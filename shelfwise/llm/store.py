@@ -48,3 +48,11 @@ def may_contain(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the unsigned hashes a ``key_filter`` lets through."""
     slot = hashes >> np.uint64(64 - FILTER_BITS)
     return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
+
+
+def bounded_sample(df: DataFrame, key: str, most: int) -> DataFrame:
+    """All rows, or about ``most`` of them, chosen by a hash of ``key``, where there are more."""
+    rows = df.count()
+    if rows <= most:
+        return df
+    return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < int(most / rows * (1 << 40)))

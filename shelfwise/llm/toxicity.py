@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.store import stored
+from shelfwise.llm.store import bounded_sample, stored
 from shelfwise.llm.text import LOWER, Block, blocks, hash_spans, lists, signed, spans
 
-# labelled documents that the model is fitted on at most, chosen by the hash of their id
+# about how many labelled documents the model is fitted on at most, chosen by the hash of their id
 LABELLED_ROWS = 20_000
 TERMS = 512
 FACTORS = 6
@@ -90,12 +90,12 @@ class FactorizationMachine:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
-    """Fit on at most LABELLED_ROWS documents of ``labels`` (doc_id, toxic 0 or 1).
+    """Fit on about LABELLED_ROWS documents of ``labels`` (doc_id, toxic 0 or 1) at most.
 
     The terms are those whose share differs most surely between the two labels.
     """
     marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.avg("toxic").alias("toxic")).where("toxic != 0.5")
-    sample = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
+    sample = bounded_sample(marks, "doc_id", LABELLED_ROWS)
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
