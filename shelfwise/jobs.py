@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.config import DEFAULT
-from shelfwise.plans import dimensions, evaluation, export, facts, features, lifecycle, planning, quality, sales, sizes, stock, targets
+from shelfwise.plans import dimensions, evaluation, export, facts, features, lifecycle, planning, quality, reference_data, sales, sizes, stock, targets
 from shelfwise.session import checkpoint_dir
 from shelfwise.sources.tables import RetailTables
 from shelfwise.streaming import sales_stream
@@ -484,3 +484,23 @@ def store_day_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_stream_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_stream.ledger_stream_balances(_t(spark, data_dir))
+
+
+def dim_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reference_data.dim_sku(_t(spark, data_dir))
+
+
+def city_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reference_data.city_location(_t(spark, data_dir))
+
+
+def prior_year_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reference_data.prior_year_calendar(_t(spark, data_dir))
+
+
+def promotion_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reference_data.promotion_scope(_t(spark, data_dir))
+
+
+def rule_based_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.rule_based_orders(_t(spark, data_dir))

@@ -20,6 +20,7 @@ from shelfwise.operators.memo import memoized
 from shelfwise.operators.relational import materialize
 from shelfwise.plans import facts, stock
 from shelfwise.plans.dimensions import (
+    dim_store,
     delivery_day_char,
     franchise_credit,
     org_hierarchy,
@@ -447,3 +448,26 @@ def plan_worksheet_export(t: RetailTables, settings: Settings = DEFAULT) -> Data
         .withColumn("is_return", F.col("output_kind") == "return")
     )
     return moves.join(base, ["store_id", *SKC], "left")
+
+
+def rule_based_orders(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
+    """Order lines from the source system's own delivery proposals of D, where the store has an
+    active positive stock target. Quantities are as proposed, without a cap."""
+    d1 = lit_date(settings.decision_date)
+    orgs = dim_store(t.org_units).select("org_id", "org_code")
+    senders = orgs.select(F.col("org_id").alias("send_org_id"), F.col("org_code").alias("send_code"))
+    receivers = orgs.select(F.col("org_id").alias("store_id"), F.col("org_code").alias("recv_code"))
+    targets = stock.target_stock_activation(t, settings).where((F.col("active") == "Y") & (F.col("target_qty") > 0))
+    lines = (
+        t.read("delivery_proposals")
+        .where(F.col("proposal_date") == lit_date(settings.as_of))
+        .withColumnRenamed("receive_org_id", "store_id")
+        .join(senders, "send_org_id")
+        .join(receivers, "store_id")
+        .join(t.sku_master.select("sku_id"), "sku_id", "left_semi")
+        .join(targets.select(F.col("org_id").alias("store_id"), "sku_id"), ["store_id", "sku_id"], "left_semi")
+        .withColumn("refno", F.concat("send_code", F.lit("_"), "recv_code", F.lit("_"), F.date_format(d1, "yyyyMMdd")))
+    )
+    route_qty = F.sum("qty").over(Window.partitionBy("refno")).cast("long").alias("route_qty")
+    limit = F.coalesce("store_limit", F.lit(3)).alias("store_limit")
+    return lines.select("proposal_id", "refno", "send_org_id", "store_id", "sku_id", "qty", route_qty, limit, d1.alias("bill_date"))
