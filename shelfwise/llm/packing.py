@@ -37,7 +37,7 @@ class TokenIds:
     by a 64-bit hash.
     """
 
-    def __init__(self, path: str, most_known: int = 1_000_000):
+    def __init__(self, path: str, most_known: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
