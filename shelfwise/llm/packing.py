@@ -29,56 +29,89 @@ MOST_GROUPS = 4096
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long"
 
 
+# second bytes from the end, and last bytes, of the Unicode white space beyond ASCII
+WIDE_SPACE_BEFORE = np.array([0x80, 0x81, 0x9A, 0xC2], np.uint8)
+WIDE_SPACE_LAST = np.array([*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF], np.uint8)
+STRETCHES_PER_TEXT = 256
+
+
+def end_in_space(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether the character before each end may be white space to a tokenizer, which knows more
+    kinds of it than the six that part words."""
+    last, before = data[ends - 1], data[np.maximum(ends - 2, 0)]
+    return (last <= 32) | (np.isin(last, WIDE_SPACE_LAST) & np.isin(before, WIDE_SPACE_BEFORE))
+
+
 class TokenIds:
     """Token ids of whole texts, each distinct stretch of text tokenized once per worker.
 
     Byte-level tokenizers never join a word with the white space behind it, so a text's ids are
     those of its stretches (white space, then a word) one after the other. Stretches are known
-    by a 64-bit hash.
+    by a 64-bit hash. New ones are tokenized together, and the byte lengths of the tokens tell
+    where each stretch ends.
     """
 
-    def __init__(self, path: str, most_known: int = 600_000):
+    def __init__(self, path: str, most_known: int = 1_500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.most_known = most_known
+        added = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():  # one character stands for each byte
+            self.token_bytes[i] = len(token.encode()) if token in added else len(token)
         self.forget()
 
     def forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.ids = np.empty(1 << 20, np.uint32)
-        self.bounds = np.zeros(1 << 16, np.int64)
-
-    def learn(self, keys: list[int], texts: list[str]) -> None:
-        first = len(self.place)
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ends = self.bounds[first] + np.cumsum([len(x) for x in found])
-        while ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-        while first + len(keys) >= len(self.bounds):
-            self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])
-        self.ids[self.bounds[first] : ends[-1]] = np.fromiter((i for x in found for i in x), np.uint32)
-        self.bounds[first + 1 : first + 1 + len(keys)] = ends
-        self.place.update(zip(keys, range(first, first + len(keys)), strict=True))
+        self.keys = np.empty(0, np.uint64)
+        self.begins = np.empty(0, np.int64)
+        self.sizes = np.empty(0, np.int32)
+        self.ids = np.empty(0, np.uint32)
+
+    def learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Tokenize new stretches; ``keys`` are their hashes in order."""
+        apart = ~SPACE[data[starts]]
+        apart[1:] |= end_in_space(data, ends)[:-1]
+        apart[::STRETCHES_PER_TEXT] = True
+        stops = np.cumsum(ends - starts)
+        joined = data[np.repeat(ends - stops, ends - starts) + np.arange(stops[-1])].tobytes()
+        cuts = [*(stops - ends + starts)[apart].tolist(), len(joined)]
+        texts = [joined[a:b].decode() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        token_ends = np.cumsum(self.token_bytes[ids])
+        last = np.searchsorted(token_ends, stops)
+        if token_ends[-1] != stops[-1] or (token_ends[last] != stops).any():
+            raise ValueError("packing needs a byte-level tokenizer that parts words at white space")
+        sizes = np.diff(last + 1, prepend=0)
+        at = np.searchsorted(self.keys, keys)
+        self.begins = np.insert(self.begins, at, len(self.ids) + last + 1 - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.keys = np.insert(self.keys, at, keys)
+        self.ids = np.concatenate([self.ids, ids])
 
     def of(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows of a block, and where each row's ids begin and end."""
         _, word_ends = spans(~SPACE[block.data], block.offsets)
-        cuts = np.union1d(word_ends, block.offsets)
+        edge = np.zeros(len(block.data) + 1, bool)
+        edge[word_ends[~end_in_space(block.data, word_ends)]] = True
+        edge[block.offsets] = True
+        cuts = np.flatnonzero(edge)
         starts, ends = cuts[:-1], cuts[1:]
-        hashes = hash_spans(block.data, starts, ends)
-        keys, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.place) + len(keys) > self.most_known:
+        if not len(starts):
+            return np.empty(0, np.uint32), np.zeros(len(block.offsets), np.int64)
+        keys, first, which = np.unique(hash_spans(block.data, starts, ends), return_index=True, return_inverse=True)
+        new = np.searchsorted(self.keys, keys) == np.searchsorted(self.keys, keys, "right")
+        if len(self.keys) + new.sum() > self.most_known:
             self.forget()
-        known = keys.tolist()
-        new = [i for i, k in enumerate(known) if k not in self.place]
-        if new:
-            data = block.data.tobytes()
-            self.learn([known[i] for i in new], [data[starts[first[i]] : ends[first[i]]].decode() for i in new])
-        at = np.fromiter((self.place[k] for k in known), np.int64, len(known))[which]
-        begins, sizes = self.bounds[at], self.bounds[at + 1] - self.bounds[at]
-        ends_out = np.cumsum(sizes)
-        ids = self.ids[np.repeat(begins - ends_out + sizes, sizes) + np.arange(ends_out[-1] if len(sizes) else 0)]
+            new[:] = True
+        if new.any():
+            self.learn(keys[new], block.data, starts[first[new]], ends[first[new]])
+        at = np.searchsorted(self.keys, keys)[which]
+        begins, sizes = self.begins[at], self.sizes[at]
+        ends_out = np.cumsum(sizes, dtype=np.int64)
+        ids = self.ids[np.repeat(begins - ends_out + sizes, sizes) + np.arange(ends_out[-1])]
         return ids, np.concatenate([[0], ends_out])[np.searchsorted(starts, block.offsets)]
 
 
