@@ -12,8 +12,9 @@ from shelfwise.config import DEFAULT, Settings
 from shelfwise.functions.dates import lit_date, week_on_sale
 from shelfwise.functions.ratios import safe_ratio
 from shelfwise.operators.memo import memoized
+from shelfwise.operators.relational import merge_measures
 from shelfwise.plans import facts, stock
-from shelfwise.plans.dimensions import in_season_products, org_id_of, skus, store_attributes
+from shelfwise.plans.dimensions import in_season_products, in_season_skus, org_id_of, skus, store_attributes
 from shelfwise.plans.sales import (
     best_sellers,
     comparable_store_growth,
@@ -473,20 +474,14 @@ def skc_summary(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     returns-warehouse stock, initial-buy ranks, and for the SKC and its tiny class the
     shipped sell-through, amount ÷ tag value and full-price share of amount.
     """
-    d, mon = settings.as_of, settings.week_start
+    d = settings.as_of
     trend = national_sales_trend(t, settings)
     label = F.concat(
         F.lit("("), F.col("qty_wtd").cast("string"), F.lit(")-"), F.concat_ws("-", *[F.col(f"qty_w{i}").cast("string") for i in range(1, 6)])
     )
     lines = sales_between(t, None, d)
     attrs = skus(t.sku_master).select("product_id", "color_code", "tiny_class").distinct()
-    cities = store_attributes(t.org_units).select("store_id", "city_id")
-    city_sales = (
-        sales_between(t, mon - dt.timedelta(days=7), d)
-        .join(cities, "store_id", "inner")
-        .groupBy(*SKC, "city_id")
-        .agg(F.coalesce(F.sum(F.when(F.col("sale_date") < lit_date(mon), F.col("qty"))), F.lit(0)).alias("last_week_qty"))
-    )
+    city_sales = city_sales_weeks(t, settings, [*SKC, "city_id"])
     per_store = store_skc_available(t, settings)
     city_stock = per_store.groupBy(*SKC, "city_id").agg(F.sum("available_qty").alias("city_stock"))
     orgs = t.org_units.select("org_id", "org_code")
@@ -546,94 +541,69 @@ def skc_summary(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
+def city_sales_weeks(t: RetailTables, settings: Settings, keys: list[str]) -> DataFrame:
+    """Last week's, this week's and lifetime quantities of in-season SKCs at open owned stores,
+    the stores and SKCs that available stock covers."""
+    d, mon = settings.as_of, settings.week_start
+    stores = store_attributes(t.org_units).join(stock.open_owned_stores(t), "store_id", "left_semi").select("store_id", "city_id", "is_toc")
+    lines = sales_between(t, None, d).join(in_season_skus(t.sku_master, settings).select("sku_id"), "sku_id", "left_semi").join(stores, "store_id")
+    this_week = F.col("sale_date") >= lit_date(mon)
+    last_week = (F.col("sale_date") >= lit_date(mon - dt.timedelta(days=7))) & ~this_week
+    return lines.groupBy(*keys).agg(
+        F.sum(F.when(last_week, F.col("qty")).otherwise(0)).alias("last_week_qty"),
+        F.sum(F.when(this_week, F.col("qty")).otherwise(0)).alias("this_week_qty"),
+        F.sum("qty").alias("life_qty"),
+    )
+
+
 def city_kpi_components(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Additive numerator / denominator pairs per SKC, city and target flag.
 
     Pairs: broken-size (broken ÷ stocked stores), shipped sell-through (sold ÷ sold + stock +
     transit), broken among selling stores, weeks of cover (stock ÷ last-week sales), no-sale
     share (stocked stores without 14-day sales ÷ stocked stores) and distribution (stocked
-    stores ÷ open stores). Summing each part before dividing gives the rate at any level.
+    stores ÷ open stores of the city and flag). Summing each part before dividing gives the
+    rate at any level. Sales and stock cover the same stores and SKCs: open owned ones and those
+    in season. A NULL flag is a group of its own.
     """
-    d, mon = settings.as_of, settings.week_start
-    states = store_state_matrix(t, settings)
     k = [*SKC, "city_id", "is_toc"]
-    stocked = F.col("sold_stock_full") + F.col("sold_stock_broken") + F.col("sold_stock_unknown") + F.col("unsold_stock_full") + F.col(
-        "unsold_stock_broken"
-    ) + F.col("unsold_stock_unknown")
-    broken = F.col("sold_stock_broken") + F.col("unsold_stock_broken")
-    selling_stocked = F.col("sold_stock_full") + F.col("sold_stock_broken") + F.col("sold_stock_unknown")
-    unsold_stocked = F.col("unsold_stock_full") + F.col("unsold_stock_broken") + F.col("unsold_stock_unknown")
-    parts = states.select(
-        *k,
-        broken.alias("broken_num"),
-        stocked.alias("broken_den"),
-        F.col("sold_stock_broken").alias("selling_broken_num"),
-        selling_stocked.alias("selling_broken_den"),
-        unsold_stocked.alias("no_sale_num"),
-        stocked.alias("no_sale_den"),
-        stocked.alias("distribution_num"),
-        F.col("stores").alias("distribution_den"),
-    )
-    stores = store_attributes(t.org_units).where(F.col("is_open")).select("store_id", "city_id", "is_toc")
-    sold = (
-        sales_between(t, None, d)
-        .join(stores, "store_id", "inner")
+    states = store_state_matrix(t, settings).select(
+        *k, "stocked", "broken", "sold_broken", (F.col("sold_full") + F.col("sold_broken")).alias("sold_sized"), "unsold_sized"
+    )
+    sold = city_sales_weeks(t, settings, k).drop("this_week_qty")
+    stores = store_attributes(t.org_units).join(stock.open_owned_stores(t), "store_id", "left_semi").select("store_id", "city_id", "is_toc")
+    held = (
+        stock.available_stock(t, settings)
+        .join(t.sku_master.select("sku_id", *SKC), "sku_id")
+        .join(stores, "store_id")
         .groupBy(*k)
-        .agg(
-            F.sum("qty").alias("sold_life"),
-            F.coalesce(F.sum(F.when((F.col("sale_date") >= lit_date(mon - dt.timedelta(days=7))) & (F.col("sale_date") < lit_date(mon)), F.col("qty"))), F.lit(0)).alias(
-                "last_week_qty"
-            ),
-        )
+        .agg(F.sum("available_qty").alias("available_qty"))
     )
-    avail = stock.available_stock(t, settings).join(t.sku_master.select("sku_id", *SKC), "sku_id").join(stores, "store_id", "inner")
-    st = avail.groupBy(*k).agg(F.sum("on_hand_qty").alias("store_qty"), F.sum("in_transit_qty").alias("transit_qty"))
-    df = parts.join(sold, k, "full").join(st, k, "full")
-    def z(c: str):
-        return F.coalesce(F.col(c), F.lit(0)).cast("long")
-
-    return df.select(
-        *k,
-        *[z(c).alias(c) for c in parts.columns if c not in k],
-        z("sold_life").alias("sell_through_num"),
-        (z("sold_life") + z("store_qty") + z("transit_qty")).alias("sell_through_den"),
-        (z("store_qty") + z("transit_qty")).alias("cover_num"),
-        z("last_week_qty").alias("cover_den"),
+    measures = [c for frame in (states, sold, held) for c in frame.columns if c not in k]
+    parts = merge_measures([states, sold, held], k, measures)
+    open_stores = stores.groupBy(F.col("city_id").alias("_city"), F.col("is_toc").alias("_toc")).agg(F.count("*").alias("open_stores"))
+    parts = parts.join(open_stores, F.col("city_id").eqNullSafe(F.col("_city")) & F.col("is_toc").eqNullSafe(F.col("_toc")), "left")
+    pairs = {
+        "broken": (F.col("broken"), F.col("stocked")),
+        "selling_broken": (F.col("sold_broken"), F.col("sold_sized")),
+        "no_sale": (F.col("unsold_sized"), F.col("stocked")),
+        "distribution": (F.col("stocked"), F.col("open_stores")),
+        "sell_through": (F.col("life_qty"), F.col("life_qty") + F.col("available_qty")),
+        "cover": (F.col("available_qty"), F.col("last_week_qty")),
+    }
+    return parts.select(
+        *k, *[part.cast("long").alias(f"{name}_{side}") for name, both in pairs.items() for side, part in zip(("num", "den"), both, strict=True)]
     )
 
 
 def city_reorder_view(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Per SKC and city: broken-size parts beside last-week, this-week and lifetime sales.
 
-    The two sides are aligned on coalesced keys, so SKC-cities with sales but no stocked
-    store stay in the view.
+    SKC-cities with sales but no stocked store stay in the view, and so do those with stock but
+    no sales. All columns cover open owned stores and SKCs in season.
     """
-    d, mon = settings.as_of, settings.week_start
-    states = store_state_matrix(t, settings)
-    stocked = sum(F.col(f"{a}_stock_{c}") for a in ("sold", "unsold") for c in ("full", "broken", "unknown"))
-    broken = F.col("sold_stock_broken") + F.col("unsold_stock_broken")
-    parts = states.groupBy(*SKC, "city_id").agg(F.sum(broken).alias("broken_stores"), F.sum(stocked).alias("stocked_stores"))
-    cities = store_attributes(t.org_units).select("store_id", "city_id")
-    sales = (
-        sales_between(t, None, d)
-        .join(cities, "store_id", "inner")
-        .groupBy(*SKC, "city_id")
-        .agg(
-            F.coalesce(F.sum(F.when((F.col("sale_date") >= lit_date(mon - dt.timedelta(days=7))) & (F.col("sale_date") < lit_date(mon)), F.col("qty"))), F.lit(0)).alias(
-                "last_week_qty"
-            ),
-            F.coalesce(F.sum(F.when(F.col("sale_date") >= lit_date(mon), F.col("qty"))), F.lit(0)).alias("this_week_qty"),
-            F.sum("qty").alias("life_qty"),
-        )
-    )
-    df = parts.join(sales, [*SKC, "city_id"], "full")
-    return df.select(
-        *SKC,
-        "city_id",
-        F.coalesce("broken_stores", F.lit(0)).cast("long").alias("broken_stores"),
-        F.coalesce("stocked_stores", F.lit(0)).cast("long").alias("stocked_stores"),
-        F.coalesce("last_week_qty", F.lit(0)).cast("long").alias("last_week_qty"),
-        F.coalesce("this_week_qty", F.lit(0)).cast("long").alias("this_week_qty"),
-        F.coalesce("life_qty", F.lit(0)).cast("long").alias("life_qty"),
-    )
-
+    k = [*SKC, "city_id"]
+    states = store_state_matrix(t, settings).groupBy(*k).agg(F.sum("broken").alias("broken_stores"), F.sum("stocked").alias("stocked_stores"))
+    measures = ["broken_stores", "stocked_stores", "last_week_qty", "this_week_qty", "life_qty"]
+    view = merge_measures([states, city_sales_weeks(t, settings, k)], k, measures)
+    return view.select(*k, *[F.col(c).cast("long").alias(c) for c in measures])

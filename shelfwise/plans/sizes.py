@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT, Settings
@@ -157,61 +157,53 @@ def broken_size_before_after(t: RetailTables, settings: Settings = DEFAULT) -> D
     )
 
 
-STATES = [
-    (sold, stocked, status)
-    for sold in ("sold", "unsold")
-    for stocked in ("stock", "nostock")
-    for status in ("full", "broken", "unknown")
-]
+def store_states() -> dict[str, Column]:
+    """The twelve states by name, as conditions on a (store, SKC) pair."""
+    sold, stocked, full, full_on_hand = F.col("qty_14d") > 0, F.col("available_qty") > 0, F.col("full_available"), F.col("full_on_hand")
+    return {
+        "sold_out": sold & ~stocked,
+        "unsold_out": ~sold & ~stocked & F.col("distributed"),
+        "sold_full": sold & full,
+        "sold_broken": sold & ~full,
+        "unsold_full": ~sold & full,
+        "unsold_broken": ~sold & ~full,
+        "unsold_sized": ~sold & full.isNotNull(),
+        "stocked": stocked,
+        "broken": ~full,
+        "stocked_on_hand": full_on_hand.isNotNull(),
+        "broken_on_hand": ~full_on_hand,
+        "sold_full_on_hand": sold & full_on_hand,
+    }
 
 
 @memoized
 def store_state_matrix(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
-    """Per SKC, city and target flag: open-store counts in each of twelve states.
-
-    A (store, SKC) state crosses whether it sold in the last 14 days, whether it holds
-    available stock (negative sizes clamped to 0) and its size status on available stock
-    (full, broken, or unknown when no size is stocked). A pair that neither sold nor holds
-    stock counts only if it was distributed before. Counts are additive, so reports sum
-    them to coarser levels.
+    """Per SKC, city and target flag: counts of open owned stores in each of twelve states.
+
+    The stores are those with an available-stock row for the SKC, so sales, stock and sizes
+    cover the same ones. ``sold`` means a positive quantity in the last 14 days, ``stocked``
+    a positive available quantity (negative sizes count 0), ``full`` and ``broken`` the sizes
+    of available stock, or of stock on hand where the name says so. SKCs with too few sizes
+    have no size status. ``unsold_out`` counts only stores that were given the SKC before.
+    Counts are additive, so reports sum them to coarser levels.
     """
-    d = settings.as_of
-    stores = store_attributes(t.org_units).where(F.col("is_open")).select("store_id", "city_id", "is_toc")
+    d, k = settings.as_of, ["store_id", "product_id", "color_code"]
+    stores = store_attributes(t.org_units).select("store_id", "city_id", "is_toc")
     sku = t.sku_master.select("sku_id", "product_id", "color_code")
-    avail = stock.available_stock(t, settings)
-    clamped = avail.select("store_id", "sku_id", F.greatest(F.col("available_qty"), F.lit(0)).alias("q"))
-    stock_skc = clamped.join(sku, "sku_id").groupBy("store_id", "product_id", "color_code").agg(F.sum("q").alias("stock_qty"))
-    sold = (
-        sales_between(t, d - dt.timedelta(days=13), d)
-        .groupBy("store_id", "product_id", "color_code")
-        .agg(F.sum("qty").alias("qty_14d"))
-    )
-    flags = size_flags(t, clamped, "q", settings).select("store_id", "product_id", "color_code", "is_full")
-    dist = stock.first_distribution(t, settings).select("store_id", "product_id", "color_code", F.lit(True).alias("distributed"))
-    k = ["store_id", "product_id", "color_code"]
+    clamped = stock.available_stock(t, settings).select("store_id", "sku_id", F.greatest("available_qty", F.lit(0)).alias("q"))
+    held = clamped.join(sku, "sku_id").groupBy(*k).agg(F.sum("q").alias("available_qty"))
+    sold = sales_between(t, d - dt.timedelta(days=13), d).groupBy(*k).agg(F.sum("qty").alias("qty_14d"))
     pairs = (
-        stock_skc.join(sold, k, "full")
-        .join(flags, k, "left")
-        .join(dist, k, "full")
-        .join(stores, "store_id", "inner")
+        held.join(sold, k, "left")
+        .join(size_flags(t, clamped, "q", settings).select(*k, F.col("is_full").alias("full_available")), k, "left")
+        .join(full_size_flag(t, settings).select(*k, F.col("is_full").alias("full_on_hand")), k, "left")
+        .join(stock.first_distribution(t, settings).select(*k, F.lit(True).alias("distributed")), k, "left")
+        .join(stores, "store_id")
+        .fillna(0, ["qty_14d"])
     )
-    is_sold = F.coalesce(F.col("qty_14d"), F.lit(0)) > 0
-    has_stock = F.coalesce(F.col("stock_qty"), F.lit(0)) > 0
-    status = F.when(F.col("is_full"), "full").when(~F.col("is_full"), "broken").otherwise("unknown")
-    pairs = pairs.where(is_sold | has_stock | F.coalesce(F.col("distributed"), F.lit(False)))
-    pairs = pairs.select(
-        "product_id",
-        "color_code",
-        "city_id",
-        "is_toc",
-        F.when(is_sold, "sold").otherwise("unsold").alias("s"),
-        F.when(has_stock, "stock").otherwise("nostock").alias("k"),
-        status.alias("z"),
+    return pairs.groupBy("product_id", "color_code", "city_id", "is_toc").agg(
+        F.count(F.lit(1)).alias("stores"), *[F.count_if(state).alias(name) for name, state in store_states().items()]
     )
-    counts = [
-        F.count(F.when((F.col("s") == a) & (F.col("k") == b) & (F.col("z") == c), 1)).alias(f"{a}_{b}_{c}") for a, b, c in STATES
-    ]
-    return pairs.groupBy("product_id", "color_code", "city_id", "is_toc").agg(F.count(F.lit(1)).alias("stores"), *counts)
 
 
 def size_curve(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:

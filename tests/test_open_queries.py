@@ -70,11 +70,27 @@ def test_replenishment_allocation_never_exceeds_stock_or_need(t):
     assert per_pool.where(F.col("a") > F.greatest(F.coalesce("allocatable_qty", F.lit(0)), F.lit(0))).count() == 0
 
 
-def test_state_matrix_counts_add_up(t):
+def test_state_matrix_covers_the_stores_with_available_stock(t):
     m = sizes.store_state_matrix(t).toPandas()
-    states = [f"{a}_{b}_{c}" for a, b, c in sizes.STATES]
-    assert (m[states].sum(axis=1) == m["stores"]).all()
-    assert (m[["sold_nostock_full", "sold_nostock_broken", "unsold_nostock_full", "unsold_nostock_broken"]] == 0).all().all()
+    pairs = stock.available_stock(t).join(t.sku_master.select("sku_id", "product_id", "color_code"), "sku_id")
+    held = pairs.groupBy("store_id", "product_id", "color_code").agg(F.sum(F.greatest("available_qty", F.lit(0))).alias("q"))
+    assert m["stores"].sum() == held.count()
+    assert m["stocked"].sum() == held.where("q > 0").count() > 0
+    assert (m["sold_broken"] + m["unsold_broken"] == m["broken"]).all()
+    assert (m["unsold_full"] + m["unsold_broken"] == m["unsold_sized"]).all()
+    assert m["sold_out"].sum() + m["unsold_out"].sum() <= (m["stores"] - m["stocked"]).sum()
+
+
+def test_city_reports_have_one_row_per_key_and_one_set_of_stores(t):
+    skc = ["product_id", "color_code", "city_id"]
+    kpi = lifecycle.city_kpi_components(t).toPandas()
+    view = lifecycle.city_reorder_view(t).toPandas()
+    assert not kpi.duplicated([*skc, "is_toc"]).any() and not view.duplicated(skc).any()
+    assert kpi["cover_num"].sum() == stock.available_stock(t).agg(F.sum("available_qty")).first()[0]
+    assert kpi["cover_den"].sum() == view["last_week_qty"].sum()
+    assert kpi["sell_through_num"].sum() == view["life_qty"].sum()
+    cards = lifecycle.skc_summary(t).toPandas()
+    assert not cards.duplicated(skc).any() and cards["last_week_qty"].sum() == view["last_week_qty"].sum() > 0
 
 
 def test_worksheet_curves_agree_with_projected_totals(t):
