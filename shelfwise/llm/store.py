@@ -37,10 +37,10 @@ def key_filter(keys: DataFrame, column: str) -> Broadcast:
         keys.select(slot.alias("slot"))
         .groupBy(F.shiftright("slot", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits"))
-        .toPandas()
+        .toArrow()
     )
     bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return keys.sparkSession.sparkContext.broadcast(bits)
 
 
