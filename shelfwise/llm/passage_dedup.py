@@ -1,10 +1,13 @@
 """Removing passages that stand in earlier documents or earlier in the same one.
 
-A text is taken as lines. Long lines are folded at words chosen by their hash, so that the same
-passage folds alike wherever it stands. Three neighbouring lines make a window, and windows
-overlap. A window that occurs again is covered everywhere but in the document with the smallest
-id, and there everywhere but at its first place. Neighbouring covered lines merge into passages,
-and the passages of ``fewest_words`` or more are cut out.
+A passage is a run of ``fewest_words`` words or more, wherever it starts and ends, or three
+neighbouring lines of any length. One that occurs again is cut everywhere but in the document with
+the smallest id, and there everywhere but at its first place. Cuts start and end at the very words
+where the repeat does; only a word or two beyond a line break stay with their line.
+
+Comparing the runs at all words would be costly, so each run is first known by its anchor: of the
+shorter runs in it, the one with the smallest hash. Equal runs have equal anchors, and neighbouring
+runs mostly share one. Only runs whose anchor occurs again are compared themselves.
 """
 
 from __future__ import annotations
@@ -23,41 +26,67 @@ from shelfwise.llm.text import BASE, BASE_INVERSE, Block, blocks, hash_runs, mix
 
 WINDOW_LINES = 3
 FEWEST_WORDS = 32
-# a line is folded behind one word in FOLD_EVERY and after LONGEST_LINE words at the latest
-FOLD_EVERY = 8
-LONGEST_LINE = 16
+# so few words beyond a line break are taken for the neighbouring line's own, equal by chance
+CHANCE_WORDS = 2
 
 NO_ID = (1 << 63) - 1
 
 
-class Lines:
-    """The folded lines of a block and their windows. Line k starts at word ``first[k]`` and at
-    byte ``starts[k]``; row i holds the lines ``bounds[i]`` .. ``bounds[i + 1]``."""
+def lowest(values: np.ndarray, length: int) -> np.ndarray:
+    """The smallest of every ``length`` neighbouring values."""
+    width = 1
+    while width * 2 <= length:
+        values = np.minimum(values[:-width], values[width:])
+        width *= 2
+    return np.minimum(values[: len(values) - length + width], values[length - width :])
 
-    def __init__(self, block: Block):
-        words = split_words(block)
-        hashes = word_hashes(block, words)
+
+class Windows:
+    """What can repeat in a block: all runs of ``length`` words and all of three lines.
+
+    Window i covers the words ``low[i]`` .. ``high[i]`` of row ``rows[i]``. Its place ``at[i]`` in
+    the row is its first word for a run of words, and ``~k`` for the lines from the row's line k on.
+    """
+
+    def __init__(self, block: Block, length: int):
+        self.words = split_words(block)
+        self.length, self.bounds = length, self.words.bounds
+        hashes, row = word_hashes(block, self.words), self.words.rows
         n = len(hashes)
-        fresh = np.zeros(n + 1, bool)
-        fresh[words.bounds] = True
-        breaks = np.flatnonzero(block.data == 10)
-        fresh[np.searchsorted(words.starts, breaks)] = True
-        fresh[1:] |= hashes % np.uint64(FOLD_EVERY) == 0
-        fresh = fresh[:n]
-        at = np.arange(n)
-        since = at - np.maximum.accumulate(np.where(fresh, at, 0))
-        self.first = np.flatnonzero(since % LONGEST_LINE == 0)
-        self.starts = words.starts[self.first]
-        self.words = np.diff(np.append(self.first, n))
-        self.bounds = np.searchsorted(self.first, words.bounds)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(hashes * powers(BASE, n), out=sums[1:])
-        lines = mix((sums[self.first + self.words] - sums[self.first]) * powers(BASE_INVERSE, n + 1)[self.first])
-        windows = hash_runs(lines, WINDOW_LINES)
-        row = np.repeat(np.arange(len(block)), np.diff(self.bounds))
-        self.at = np.flatnonzero(row[: len(windows)] == row[WINDOW_LINES - 1 :]) if len(windows) else np.empty(0, np.int64)
-        self.windows = windows[self.at]
-        self.rows = row[self.at]
+        inverse = powers(BASE_INVERSE, n + 1)
+
+        fresh = np.zeros(n + 1, bool)
+        fresh[self.bounds] = True
+        fresh[np.searchsorted(self.words.starts, np.flatnonzero(block.data == 10))] = True
+        fresh[n] = True
+        self.edges = np.flatnonzero(fresh)  # the first word of each line, and the end
+        self.line_bounds = np.searchsorted(self.edges, self.bounds)
+        first = self.edges[:-1]
+        lines = hash_runs(mix((sums[self.edges[1:]] - sums[first]) * inverse[first]), WINDOW_LINES)
+        k = np.flatnonzero(row[first[: len(lines)]] == row[first[WINDOW_LINES - 1 :]]) if len(lines) else np.empty(0, np.int64)
+        lines = lines[k]
+
+        runs = anchors = np.empty(0, np.uint64)
+        p = np.empty(0, np.int64)
+        if n >= length:
+            short = (length + 1) // 2
+            runs = mix((sums[length:] - sums[:-length]) * inverse[: n - length + 1])
+            anchors = lowest(mix((sums[short:] - sums[:-short]) * inverse[: n - short + 1]), length - short + 1)
+            p = np.flatnonzero(row[: len(runs)] == row[length - 1 :])
+        self.keys = np.concatenate([runs[p], lines])
+        self.anchors = np.concatenate([anchors[p], lines])
+        self.low = np.concatenate([p, first[k]])
+        self.high = np.concatenate([p + length, self.edges[k + WINDOW_LINES]])
+        self.rows = row[self.low]
+        self.at = np.concatenate([p - self.bounds[row[p]], ~(k - self.line_bounds[row[first[k]]])])
+
+    def covered(self, row: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First words and ends of the windows at the places ``at`` of a row."""
+        lines = self.line_bounds[row] + ~at[at < 0]
+        words = self.bounds[row] + at[at >= 0]
+        return np.concatenate([words, self.edges[lines]]), np.concatenate([words + self.length, self.edges[lines + WINDOW_LINES]])
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -67,74 +96,94 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def repeated_windows(rows: DataFrame) -> DataFrame:
-    """Windows that stand in several rows, with the smallest id among these: window, first_id."""
+def repeated_anchors(rows: DataFrame, length: int) -> DataFrame:
+    """Anchors that stand in several rows: anchor."""
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
-            for block in blocks(batch.column(1)):
-                lines = Lines(block)
-                order = np.lexsort((lines.windows, lines.rows))
-                found, row = lines.windows[order], lines.rows[order]
+            for block in blocks(batch.column(0)):
+                windows = Windows(block, length)
+                new = np.ones(len(windows.keys), bool)
+                new[1:] = (windows.anchors[1:] != windows.anchors[:-1]) | (windows.rows[1:] != windows.rows[:-1])
+                found, row = windows.anchors[new], windows.rows[new]
+                order = np.lexsort((found, row))
+                found, row = found[order], row[order]
                 new = np.ones(len(found), bool)
                 new[1:] = (found[1:] != found[:-1]) | (row[1:] != row[:-1])
-                yield pa.record_batch([pa.array(signed(found[new])), ids.take(pa.array(row[new] + block.first))], names=["window", "id"])
+                yield pa.record_batch([pa.array(signed(found[new]))], names=["anchor"])
+
+    found = rows.select("text").mapInArrow(anchors, "anchor long")
+    return found.groupBy("anchor").agg(F.count("*").alias("rows")).where("rows > 1").drop("rows")
+
 
-    found = rows.select("id", "text").mapInArrow(windows, "window long, id long")
-    return found.groupBy("window").agg(F.count("*").alias("rows"), F.min("id").alias("first_id")).where("rows > 1").drop("rows")
+def covered_places(rows: DataFrame, length: int) -> DataFrame:
+    """For each row_key, the places of the windows that an earlier document holds too."""
+    anchors = key_filter(repeated_anchors(rows, length), "anchor")
 
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(1)):
+                found = Windows(block, length)
+                hit = may_contain(anchors.value, found.anchors)
+                row = pa.array(found.rows[hit] + block.first)
+                yield pa.record_batch([batch.column(0).take(row), pa.array(signed(found.keys[hit]))], names=["id", "window"])
 
-def covered_lines(rows: DataFrame, repeated: DataFrame) -> DataFrame:
-    """For each row_key, the first lines of the windows that an earlier document holds too."""
+    found = rows.select("id", "text").mapInArrow(windows, "id long, window long")
+    repeated = stored(found.groupBy("window").agg(F.count("*").alias("times"), F.min("id").alias("first_id")).where("times > 1").drop("times"))
     known = key_filter(repeated, "window")
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(2)):
-                lines = Lines(block)
-                hit = may_contain(known.value, lines.windows)
-                row = pa.array(lines.rows[hit] + block.first)
-                line = lines.at[hit] - lines.bounds[lines.rows[hit]]
+                found = Windows(block, length)
+                hit = may_contain(anchors.value, found.anchors) & may_contain(known.value, found.keys)
+                row = pa.array(found.rows[hit] + block.first)
                 yield pa.record_batch(
-                    [batch.column(0).take(row), batch.column(1).take(row), pa.array(signed(lines.windows[hit])), pa.array(line, pa.int32())],
-                    names=["id", "row_key", "window", "line"],
+                    [batch.column(0).take(row), batch.column(1).take(row), pa.array(signed(found.keys[hit])), pa.array(found.at[hit], pa.int32())],
+                    names=["id", "row_key", "window", "at"],
                 )
 
-    found = rows.mapInArrow(candidates, "id long, row_key long, window long, line int")
+    found = rows.mapInArrow(candidates, "id long, row_key long, window long, at int")
     later = found.join(repeated, "window").where(F.col("id") > F.col("first_id"))
-    return later.groupBy("row_key").agg(F.collect_set("line").alias("covered"))
+    return later.groupBy("row_key").agg(F.collect_set("at").alias("covered"))
 
 
-def cut_passages(block: Block, covered: list[np.ndarray | None], fewest_words: int) -> tuple[list[str | None], np.ndarray]:
+def cut_passages(block: Block, covered: list[np.ndarray | None], length: int) -> tuple[list[str | None], np.ndarray]:
     """The texts that lose passages (None for the others) and the number of words cut from each row."""
-    lines = Lines(block)
-    n = len(lines.first)
-    cover = np.zeros(n + 1, np.int64)
-    order = np.lexsort((lines.at, lines.windows, lines.rows))
-    again = np.zeros(len(order), bool)
-    again[1:] = (lines.windows[order][1:] == lines.windows[order][:-1]) & (lines.rows[order][1:] == lines.rows[order][:-1])
-    starts = [lines.at[order[again]]]
-    starts += [lines.bounds[i] + c for i, c in enumerate(covered) if c is not None and len(c)]
-    starts = np.concatenate(starts).astype(np.int64)
-    np.add.at(cover, starts, 1)
-    np.add.at(cover, np.minimum(starts + WINDOW_LINES, n), -1)
+    windows = Windows(block, length)
+    words = windows.words
+    n = len(words.starts)
+    # equal windows of a row come together, in their order in the text
+    own = mix(windows.keys + windows.rows.astype(np.uint64) * np.uint64(BASE))
+    order = np.argsort(own, kind="stable")
+    again = order[1:][own[order[1:]] == own[order[:-1]]]
+    parts = [(windows.low[again], windows.high[again])]
+    parts += [windows.covered(i, at) for i, at in enumerate(covered) if at is not None and len(at)]
+    cover = np.bincount(np.concatenate([low for low, _ in parts]), minlength=n + 1)
+    cover -= np.bincount(np.concatenate([high for _, high in parts]), minlength=n + 1)
     inside = np.cumsum(cover[:n]) > 0
     texts: list[str | None] = [None] * len(block)
     cut = np.zeros(len(block), np.int64)
-    for i in np.unique(np.searchsorted(lines.bounds, np.flatnonzero(inside), "right") - 1):
-        low, high = lines.bounds[i], lines.bounds[i + 1]
+    for i in np.unique(np.searchsorted(words.bounds, np.flatnonzero(inside), "right") - 1):
+        low, high = words.bounds[i], words.bounds[i + 1]
         edges = np.flatnonzero(np.diff(np.concatenate([[False], inside[low:high], [False]])))
         kept, at = [], block.offsets[i]
         for first, last in zip(edges[::2] + low, edges[1::2] + low, strict=True):
-            words = int(lines.words[first:last].sum())
-            if words >= fewest_words:
-                kept.append(block.data[at : lines.starts[first]].tobytes())
-                at = lines.starts[last] if last < high else block.offsets[i + 1]
-                cut[i] += words
-        if cut[i]:
-            kept.append(block.data[at : block.offsets[i + 1]].tobytes())
-            texts[i] = b"".join(kept).decode().rstrip()
+            next_line = windows.edges[np.searchsorted(windows.edges, first)]
+            last_line = windows.edges[np.searchsorted(windows.edges, last, "right") - 1]
+            if next_line - first <= CHANCE_WORDS and next_line < last:
+                first = next_line
+            if last - last_line <= CHANCE_WORDS and last_line > first:
+                last = last_line
+            start, end = words.starts[first], words.starts[last] if last < high else block.offsets[i + 1]
+            if first > low and 10 in block.data[words.ends[last - 1] : end] and 10 not in block.data[words.ends[first - 1] : start]:
+                # the white space behind the passage stays instead of that before it, as it ends a line
+                start, end = words.ends[first - 1], words.ends[last - 1]
+            kept.append(block.data[at:start].tobytes())
+            at = end
+            cut[i] += last - first
+        kept.append(block.data[at : block.offsets[i + 1]].tobytes())
+        texts[i] = b"".join(kept).decode().rstrip()
     return texts, cut
 
 
@@ -147,7 +196,7 @@ def without_repeats(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFr
     texts stay as they are; a text that is all repeats becomes empty.
     """
     rows = keyed(docs)
-    covered = stored(covered_lines(rows, stored(repeated_windows(rows))))
+    covered = stored(covered_places(rows, fewest_words))
     names = docs.columns
     joined = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(covered.withColumnRenamed("row_key", "_key"), "_key", "left")
 
