@@ -122,14 +122,16 @@ def covered_places(rows: DataFrame, length: int) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column(2)):
                 found = Windows(block, length)
                 hit = may_contain(anchors.value, found.anchors)
                 row = pa.array(found.rows[hit] + block.first)
-                yield pa.record_batch([batch.column(0).take(row), pa.array(signed(found.keys[hit]))], names=["id", "window"])
+                yield pa.record_batch([batch.column(0).take(row), batch.column(1).take(row), pa.array(signed(found.keys[hit]))], names=["id", "row_key", "window"])
 
-    found = rows.select("id", "text").mapInArrow(windows, "id long, window long")
-    repeated = stored(found.groupBy("window").agg(F.count("*").alias("times"), F.min("id").alias("first_id")).where("times > 1").drop("times"))
+    # documents with equal ids or none are told apart by their text
+    document = F.struct("id", "row_key")
+    found = rows.mapInArrow(windows, "id long, row_key long, window long")
+    repeated = stored(found.groupBy("window").agg(F.count("*").alias("times"), F.min(document).alias("first")).where("times > 1").drop("times"))
     known = key_filter(repeated, "window")
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +146,7 @@ def covered_places(rows: DataFrame, length: int) -> DataFrame:
                 )
 
     found = rows.mapInArrow(candidates, "id long, row_key long, window long, at int")
-    later = found.join(repeated, "window").where(F.col("id") > F.col("first_id"))
+    later = found.join(repeated, "window").where(document > F.col("first"))
     return later.groupBy("row_key").agg(F.collect_set("at").alias("covered"))
 
 
@@ -191,8 +193,9 @@ def without_repeats(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFr
     """``docs`` with later occurrences of repeated passages cut from ``text``, and ``cut_words``.
 
     Needs doc_id and text; all other columns stay as they are. Words are compared without regard
-    to white space and to the case of A-Z. Rows with the same id count as one document, so equal
-    rows keep their text; a row without id comes last. Texts without repeats, NULL and empty
+    to white space and to the case of A-Z. Rows without id come last; different texts with the same
+    id, or without one, are ordered by a hash. Rows equal in both count as one document and keep
+    their text. Texts without repeats, NULL and empty
     texts stay as they are; a text that is all repeats becomes empty.
     """
     rows = keyed(docs)
