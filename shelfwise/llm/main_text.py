@@ -30,11 +30,14 @@ LEFT_OUT = set(
 LEFT_OUT_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 CONTAINERS = {"article", "main"}
 PARENTS = {"article", "body", "div", "main", "section", "td"}
-# words in a class or id that tell what a part is for
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# whole class names and ids that tell what a part is for; as a part of a longer name, such as
+# has-sidebar or side-effects, the same words say nothing
 PURPOSES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|menu|nav\w*|footer|header|masthead|cookies?|consent|gdpr"
-    r"|notices?|popup|modal|overlay|comments?|respond|replies|disqus|shar(?:e|ing)|social|related|recommend\w*|newsletter|subscri\w*"
-    r"|breadcrumbs?|paginat\w*|pager|login|signup|search|widget|toolbar)(?:$|[\s_-])",
+    r"(?<!\S)(?:ads?|advert(?:s|isements?|ising)?|ad-(?:banner|container|slot|unit)|sponsor(?:s|ed)?|promos?|banner|side(?:bar)?|menu|nav(?:bar|igation)?"
+    r"|footer|header|masthead|cookies?|consent|gdpr|cookie-(?:banner|consent|notice)|popup|modal|overlay|comments?|comment-(?:form|list)|respond"
+    r"|replies|disqus|shar(?:e|ing)|share-(?:buttons|links)|social|related|related-(?:articles|links|posts)|recommend(?:ed|ations)|newsletter"
+    r"|subscribe|breadcrumbs?|pagination|pager|login|signup|search|widget|toolbar)(?!\S)",
     re.IGNORECASE,
 )
 SMOOTHING = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
@@ -48,6 +51,8 @@ class Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, int, int]] = []
         self.open: list[tuple[str, bool]] = []
+        self.by_name: set[int] = set()  # places in ``open`` of elements left out by their class or id alone
+        self.article_seen = False
         self.hidden = self.links = self.link_chars = self.tags = 0
         self.containers, self.parents, self.seen = [0], [0], 0
         self.text: list[str] = []
@@ -64,11 +69,26 @@ class Lines(HTMLParser):
         if tag in ("html", "body", "main"):
             return False
         hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
-        purpose = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        role = (attrs.get("role") or "").lower()
-        return hidden or role in LEFT_OUT_ROLES or (tag != "header" and PURPOSES.search(purpose) is not None)
+        return hidden or (attrs.get("role") or "").lower() in LEFT_OUT_ROLES
+
+    def named_as_extra(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        """Whether the class or id tells that the element is no part of an article. Headings have
+        ids made from their text, and only an article inside another one can be a comment."""
+        if tag in ("html", "body", "main", "header") or tag in HEADINGS or tag == "article" and len(self.containers) == 1:
+            return False
+        return PURPOSES.search(f"{attrs.get('class') or ''} {attrs.get('id') or ''}") is not None
+
+    def show_holders(self) -> None:
+        """Elements around the page's first article are no extras, whatever their names."""
+        for i in self.by_name:
+            self.open[i] = (self.open[i][0], False)
+        self.hidden -= len(self.by_name)
+        self.by_name.clear()
+        self.article_seen = self.hidden == 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in CONTAINERS and not self.article_seen:
+            self.show_holders()
         if tag in BLOCKS and not self.hidden:
             self.end_line()
         self.tags += 1
@@ -77,6 +97,9 @@ class Lines(HTMLParser):
         if tag in VOID:
             return
         hides = self.left_out(tag, dict(attrs))
+        if not hides and self.named_as_extra(tag, dict(attrs)):
+            hides = True
+            self.by_name.add(len(self.open))
         self.open.append((tag, hides))
         self.hidden += hides
         self.links += tag == "a"
@@ -98,6 +121,7 @@ class Lines(HTMLParser):
             return
         while True:
             name, hides = self.open.pop()
+            self.by_name.discard(len(self.open))
             self.hidden -= hides
             self.links -= name == "a"
             if name in PARENTS:
