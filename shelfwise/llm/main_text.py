@@ -167,8 +167,8 @@ def main_text(html: str | None) -> str:
 
     Where the chosen lines stand in an ``article`` or ``main`` element, all lines of that
     element belong to the text, also short ones. Elsewhere the text goes from the first chosen
-    line to the last, with the other lines of the elements around them, but without lines that
-    are mostly links.
+    line to the last, with the other lines of the elements around them. Lines that are mostly links
+    neither start nor end it, and stay only where they share an element with chosen ones.
     """
     lines = page_lines(html or "")
     if not lines:
@@ -184,9 +184,13 @@ def main_text(html: str | None) -> str:
         kept = [text for text, _, _, c, _ in lines if c in named]
     else:
         parents = np.array([x[4] for x in lines])
-        chosen |= np.isin(parents, parents[chosen])
-        first, last = np.flatnonzero(chosen)[[0, -1]]
-        kept = [text for text, _, links, *_ in lines[first : last + 1] if links * 2 <= len(text)]
+        prose = np.array([links * 2 <= len(text) for text, _, links, *_ in lines])
+        around = np.isin(parents, parents[chosen & prose])
+        region = np.flatnonzero((chosen | around) & prose)
+        if not len(region):
+            return ""
+        first, last = region[[0, -1]]
+        kept = [x[0] for x, stays in zip(lines[first : last + 1], (prose | around)[first : last + 1], strict=True) if stays]
     return "\n\n".join(kept)
 
 
