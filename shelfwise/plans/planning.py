@@ -400,13 +400,15 @@ def _curve(measure: str) -> Column:
     return packed_curve(size_order("size_code"), F.col("size_name"), F.col(measure), F.col("size_code"))
 
 
+WORKSHEET_CURVES = ["stock", "transit", "sales_7d", "target", "on_order", "replenish_in", "transfer_in", "transfer_out", "return_out", "projected"]
+
+
 def plan_worksheet(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Per store and SKC, the planner's worksheet: size curves of stock, transit, 7-day sales,
     target, on-order, each planned move and projected stock; one row per transfer destination
     (NULL destination when the SKC is not transferred out)."""
     frame = _sku_frame(t, settings)
-    measures = ["stock", "transit", "sales_7d", "target", "on_order", "replenish_in", "transfer_in", "transfer_out", "return_out", "projected"]
-    base = frame.groupBy("store_id", *SKC).agg(*[_curve(m).alias(f"{m}_curve") for m in measures], F.sum("projected").alias("projected_total"))
+    base = frame.groupBy("store_id", *SKC).agg(*[_curve(m).alias(f"{m}_curve") for m in WORKSHEET_CURVES], F.sum("projected").alias("projected_total"))
     plan = facts.current_model_outputs(
         t.model_outputs.where((F.col("run_date") == lit_date(settings.as_of)) & (F.col("output_kind") == "transfer"))
     )
@@ -423,12 +425,12 @@ def plan_worksheet(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
 def plan_worksheet_export(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     """Export form of the worksheet: one row per store, SKC and counterparty, with every move in
     one signed curve (inbound positive, outbound negative; a replenishment is listed from the
-    store's side with the warehouse as counterparty), returns flagged, and previous-7-day and
-    30-day sales curves."""
-    frame = _sku_frame(t, settings)
-    base = frame.groupBy("store_id", *SKC).agg(
-        _curve("stock").alias("stock_curve"), _curve("sales_prev_7d").alias("sales_prev_7d_curve"), _curve("sales_30d").alias("sales_30d_curve")
-    )
+    store's side with the warehouse as counterparty), returns flagged, the worksheet's other
+    curves, and previous-7-day and 30-day sales curves. A store's SKC without moves has one row
+    with no counterparty and a move curve of zeros."""
+    frame = _sku_frame(t, settings).withColumn("no_move", F.lit(0))
+    measures = [m for m in WORKSHEET_CURVES if not m.endswith(("_in", "_out"))] + ["sales_prev_7d", "sales_30d", "no_move"]
+    base = frame.groupBy("store_id", *SKC).agg(*[_curve(m).alias(f"{m}_curve") for m in measures])
     plan = facts.current_model_outputs(
         t.model_outputs.where((F.col("run_date") == lit_date(settings.as_of)) & F.col("output_kind").isin("replenish", "transfer", "return"))
     )
@@ -445,9 +447,14 @@ def plan_worksheet_export(t: RetailTables, settings: Settings = DEFAULT) -> Data
         .join(sku, "sku_id")
         .groupBy("store_id", *SKC, "counterparty_id", "output_kind")
         .agg(_curve("q").alias("move_curve"), F.sum("q").alias("move_qty"))
-        .withColumn("is_return", F.col("output_kind") == "return")
     )
-    return moves.join(base, ["store_id", *SKC], "left")
+    return (
+        moves.join(base, ["store_id", *SKC], "full")
+        .withColumn("move_curve", F.coalesce("move_curve", "no_move_curve"))
+        .withColumn("move_qty", F.coalesce("move_qty", F.lit(0)))
+        .withColumn("is_return", F.coalesce(F.col("output_kind") == "return", F.lit(False)))
+        .drop("no_move_curve")
+    )
 
 
 def rule_based_orders(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:

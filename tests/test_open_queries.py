@@ -103,6 +103,14 @@ def test_worksheet_curves_agree_with_projected_totals(t):
         assert sum(int(e.split("+")[1]) for e in r["move_curve"].split(",")) == r["move_qty"]
 
 
+def test_worksheet_export_has_every_row_and_curve_of_the_worksheet(t):
+    shared = ["store_id", "product_id", "color_code", *[f"{m}_curve" for m in ("stock", "transit", "sales_7d", "target", "on_order", "projected")]]
+    worksheet = {tuple(r) for r in planning.plan_worksheet(t).select(shared).collect()}
+    export = planning.plan_worksheet_export(t).select(*shared, "counterparty_id").collect()
+    assert worksheet <= {tuple(r)[:-1] for r in export}
+    assert any(r.counterparty_id is None for r in export) and any(r.counterparty_id is not None for r in export)
+
+
 def test_adherence_and_kpi_parts_are_bounded(t):
     a = evaluation.plan_adherence(t).toPandas()
     for c in ("send_match", "receive_match", "route_score"):
