@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import class_model, main_text, near_duplicates, packing, passage_dedup, quality_rules, site_quality, source_mix, top_products, toxicity
+from shelfwise.llm import (
+    class_model, main_text, near_duplicates, neighbours, packing, passage_dedup, phrases, quality_rules, site_quality, source_mix, top_products, toxicity, whitening,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +80,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     model, rest = class_model.fit_model(docs.where(~held_out).select(F.col("text").cast("string")))
     scored = class_model.score_texts(docs, model, rest)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest of all other vectors to every twentieth one, by inner product."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's place along the first components, each with variance one.
+
+    A deviation that passes 64 bits, as from some ten million vectors on, is NULL here.
+    """
+    return whitening.whiten(table(spark, folder, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than chance."""
+    return phrases.collocations(table(spark, folder, "documents"))

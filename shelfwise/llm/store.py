@@ -12,36 +12,43 @@ from pyspark.sql import functions as F
 from shelfwise.session import checkpoint_dir
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, *by: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared checkpoint folder and return a frame that reads it.
 
+    With columns ``by``, a filter on them reads only the files that it needs.
+
     Later steps don't compute it again, don't depend on the executors that made it, and know
     its true size, so that Spark broadcasts it only where it is small.
     """
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 FILTER_BITS = 26
 
 
-def key_filter(keys: DataFrame, column: str) -> Broadcast:
-    """A bit map of the hashes in a long column, for dropping most other hashes early.
-
-    It takes 2**FILTER_BITS bits however many keys there are. It never misses a key, but lets
-    others through, more of them as it fills; whoever uses it checks the keys afterwards.
-    """
-    slot = F.shiftrightunsigned(column, 64 - FILTER_BITS)
+def key_bits(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:
+    """A bit map of 2**bits bits, as 64-bit words, with those set that the first ``bits`` bits of a long column name."""
+    slot = F.shiftrightunsigned(column, 64 - bits)
     words = (
         keys.select(slot.alias("slot"))
         .groupBy(F.shiftright("slot", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits"))
         .toArrow()
     )
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return keys.sparkSession.sparkContext.broadcast(bits)
+    out = np.zeros(1 << (bits - 6), np.uint64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return out
+
+
+def key_filter(keys: DataFrame, column: str) -> Broadcast:
+    """A bit map of the hashes in a long column, for dropping most other hashes early.
+
+    It takes 2**FILTER_BITS bits however many keys there are. It never misses a key, but lets
+    others through, more of them as it fills; whoever uses it checks the keys afterwards.
+    """
+    return keys.sparkSession.sparkContext.broadcast(key_bits(keys, column))
 
 
 def may_contain(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
