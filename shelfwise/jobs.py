@@ -15,7 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.config import DEFAULT
-from shelfwise.plans import dimensions, evaluation, export, facts, features, lifecycle, planning, quality, reference_data, sales, sizes, stock, targets
+from shelfwise.plans import (
+    dimensions, dispatch, evaluation, export, facts, features, lifecycle, planning, promotions, quality, reference_data, restatement, sales, sizes, stock, targets,
+)
 from shelfwise.session import checkpoint_dir
 from shelfwise.sources.tables import RetailTables
 from shelfwise.streaming import sales_stream
@@ -34,6 +36,16 @@ def load_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.load_sales_fact(_t(spark, data_dir))
 
 
+def sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published store days whose sales late and corrected lines have changed."""
+    return restatement.restated_store_days(_t(spark, data_dir)).drop("lines_after")
+
+
+def promotion_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of each promotion while it ran, against as many days before it."""
+    return promotions.promotion_results(_t(spark, data_dir))
+
+
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.rejected_sales_lines(_t(spark, data_dir))
 
@@ -388,7 +400,13 @@ def franchise_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return planning.transfer_orders(_t(spark, data_dir))
+    """The transfer orders of a Monday, as there are none on other days."""
+    return planning.transfer_orders(_t(spark, data_dir), dispatch.MONDAY)
+
+
+def nightly_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to do with each order document of a Monday night."""
+    return dispatch.nightly_dispatch(_t(spark, data_dir))
 
 
 def target_inventory_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -248,7 +248,7 @@ def store_skc_blocklist(store_rules: DataFrame, sku_master: DataFrame, org_units
     """Approved, active pauses expanded to the (store, SKC) pairs that receive nothing on D+1.
 
     A store-wide pause expands to every SKC of the catalogue and a product pause to its
-    colours; the catalogue's SKC list is joined, never a store × SKU grid of the facts.
+    colours; a pause of one SKC holds even if the catalogue lacks it. The catalogue's SKC list is joined, never a store × SKU grid of the facts.
     """
     today = lit_date(settings.decision_date)
     pauses = store_rules.where(
@@ -266,9 +266,7 @@ def store_skc_blocklist(store_rules: DataFrame, sku_master: DataFrame, org_units
     whole_product = pauses.where(F.col("product_id").isNotNull() & F.col("color_code").isNull()).select("store_id", "product_id").join(
         skcs, "product_id"
     )
-    one_skc = pauses.where(F.col("product_id").isNotNull() & F.col("color_code").isNotNull()).join(
-        skcs, ["product_id", "color_code"], "left_semi"
-    )
+    one_skc = pauses.where(F.col("product_id").isNotNull() & F.col("color_code").isNotNull())
     cols = ["store_id", "product_id", "color_code"]
     return store_wide.select(*cols).unionByName(whole_product.select(*cols)).unionByName(one_skc.select(*cols)).distinct()
 

@@ -70,6 +70,12 @@ def _classified_lines(receipt_lines: DataFrame, org_units: DataFrame, sku_master
     return joined.withColumn("reject_reason", rejection_reason())
 
 
+def clean_lines(receipt_lines: DataFrame, org_units: DataFrame, sku_master: DataFrame) -> DataFrame:
+    """The newest version of each of these POS lines, if it is valid, with its sale date and amounts."""
+    lines = _classified_lines(receipt_lines, org_units, sku_master).where(F.col("reject_reason").isNull())
+    return _with_fact_measures(lines).drop("_store", "_sku", "reject_reason")
+
+
 def _with_fact_measures(df: DataFrame) -> DataFrame:
     list_amount = (F.col("qty") * F.col("tag_price")).cast(MONEY)
     return df.select(
@@ -90,8 +96,7 @@ def sales_lines(t: RetailTables) -> DataFrame:
     """
     if t.has(SALES_LINES):
         return t.read(SALES_LINES)
-    lines = _classified_lines(t.receipt_lines, t.org_units, t.sku_master).where(F.col("reject_reason").isNull())
-    return _with_fact_measures(lines).drop("_store", "_sku", "reject_reason")
+    return clean_lines(t.receipt_lines, t.org_units, t.sku_master)
 
 
 def sales_lines_between(t: RetailTables, lo: dt.date, hi: dt.date) -> DataFrame:
@@ -105,8 +110,7 @@ def sales_lines_between(t: RetailTables, lo: dt.date, hi: dt.date) -> DataFrame:
         return t.read(SALES_LINES).where(in_range)
     billed = t.receipt_lines.where(F.col("bill_date").between(f"{lo:%Y%m%d}", f"{hi:%Y%m%d}")).select("line_id").distinct()
     versions = t.receipt_lines.join(billed, "line_id", "left_semi")
-    lines = _classified_lines(versions, t.org_units, t.sku_master).where(F.col("reject_reason").isNull())
-    return _with_fact_measures(lines).drop("_store", "_sku", "reject_reason").where(in_range)
+    return clean_lines(versions, t.org_units, t.sku_master).where(in_range)
 
 
 SALES_LINES = "sales_lines"

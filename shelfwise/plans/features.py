@@ -18,6 +18,8 @@ from shelfwise.plans.sales import sales_between
 from shelfwise.sources.schemas import SUM_MONEY
 from shelfwise.sources.tables import RetailTables
 
+HORIZON_DAYS = 8
+
 
 def day_type(day: F.Column) -> F.Column:
     return F.when(iso_weekday(day) >= 6, F.lit("weekend")).otherwise(F.lit("weekday"))
@@ -131,7 +133,7 @@ def recent_means(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def turnover_features(t: RetailTables, settings: Settings = DEFAULT, horizon: int = 8) -> DataFrame:
+def turnover_features(t: RetailTables, settings: Settings = DEFAULT, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Feature rows per store for D…D+horizon−1: day type, known turnover, weighted weather, recent means."""
     d = settings.as_of
     means = recent_means(t, settings).where((F.col("mean_3") >= 0) & (F.col("mean_7") >= 0))

@@ -20,6 +20,7 @@ from shelfwise.plans.sales import (
     comparable_store_growth,
     national_sales_trend,
     sales_between,
+    store_days,
     skc_lifetime_qty,
 )
 from shelfwise.plans.sizes import (
@@ -265,7 +266,7 @@ def store_scorecard(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
         stock.day_end(t, d).groupBy(F.col("org_id").alias("store_id")).agg(F.sum("on_hand_qty").cast("long").alias("stock_qty"))
     )
     two_weeks, last_monday = d - dt.timedelta(days=13), mon - dt.timedelta(days=7)
-    sales = sales_between(t, min(two_weeks, last_monday), d).groupBy("store_id").agg(
+    sales = store_days(t, min(two_weeks, last_monday), d).groupBy("store_id").agg(
         F.coalesce(F.sum(F.when(F.col("sale_date") >= lit_date(two_weeks), F.col("qty"))), F.lit(0))
         .cast("long")
         .alias("qty_14d"),

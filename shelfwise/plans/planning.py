@@ -242,8 +242,14 @@ def _order_lines(t: RetailTables, settings: Settings, kind: str, alloc: DataFram
         .where((F.col("active") == "Y") & (F.col("target_qty") > 0))
         .select(F.col("org_id").alias("store_id"), "sku_id", F.lit(True).alias("_targeted"))
     )
+    # franchise stores without any stock targets need none; owned stores always do
+    needs_target = F.lit(True)
+    if kind == "franchise":
+        managed = stock.day_end(t, settings.as_of).where(F.col("target_qty").isNotNull()).select(F.col("org_id").alias("store_id")).distinct()
+        lines = lines.join(managed.withColumn("_managed", F.lit(True)), "store_id", "left")
+        needs_target = F.col("_managed").isNotNull()
     lines = lines.join(targets, ["store_id", "sku_id"], "left").where(
-        (F.col("sku_id") != F.col("requested_sku_id")) | F.col("_targeted").isNotNull()
+        (F.col("sku_id") != F.col("requested_sku_id")) | F.col("_targeted").isNotNull() | ~needs_target
     )
     d1 = lit_date(settings.decision_date)
     return lines.withColumn("refno", route_refno(F.col("send_code"), F.col("recv_code"), d1))
@@ -279,13 +285,17 @@ def franchise_orders(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame
 
 
 def transfer_orders(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
-    """D's current transfer rows as D+1 transfer lines with document numbers."""
+    """D's current transfer rows as D+1 transfer lines with document numbers.
+
+    Transfers are planned on Mondays; on other days there are none. Rows whose sender, receiver or
+    SKU is missing or unknown are left out.
+    """
     rows = facts.model_rows(t, "transfer", settings.as_of)
     codes = t.org_units.select("org_id", "org_code")
     snd = codes.select(F.col("org_id").alias("send_org_id"), F.col("org_code").alias("send_code"))
     rcv = codes.select(F.col("org_id").alias("receive_org_id"), F.col("org_code").alias("recv_code"))
     d1 = lit_date(settings.decision_date)
-    lines = rows.join(snd, "send_org_id", "left").join(rcv, "receive_org_id", "left").join(t.sku_master.select("sku_id", "sku_code"), "sku_id", "left")
+    lines = rows.join(snd, "send_org_id").join(rcv, "receive_org_id").join(t.sku_master.select("sku_id", "sku_code"), "sku_id")
     lines = lines.withColumn("refno", route_refno(F.col("send_code"), F.col("recv_code"), d1, "+"))
     return lines.groupBy("refno", "send_org_id", "receive_org_id", "sku_code").agg(F.sum("qty").cast("long").alias("qty")).withColumn(
         "bill_date", d1

@@ -41,6 +41,28 @@ def sales_between(t: RetailTables, lo: dt.date | None, hi: dt.date) -> DataFrame
     return s.where(cond)
 
 
+STORE_DAY = ["sale_date", "store_id"]
+# name of the table of sales per store and day in a catalogue that has it published
+STORE_DAYS = "store_days"
+
+
+def store_day_totals(lines: DataFrame) -> DataFrame:
+    """Quantity, amount and number of lines per store and day."""
+    return lines.groupBy(*STORE_DAY).agg(F.sum("qty").alias("qty"), F.sum("line_amount").cast(SUM_MONEY).alias("amount"), F.count("*").alias("lines"))
+
+
+def store_days(t: RetailTables, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Clean sales per store and day, from the published table where the catalogue has one."""
+    if t.has(STORE_DAYS):
+        return t.read(STORE_DAYS).where(F.col("sale_date").between(lit_date(lo), lit_date(hi)))
+    return store_day_totals(sales_between(t, lo, hi))
+
+
+def with_published_store_days(t: RetailTables, path: str) -> RetailTables:
+    """A catalogue whose jobs read sales per store and day from a published table."""
+    return t.with_table(STORE_DAYS, t.spark.read.parquet(path))
+
+
 def _in(lo: dt.date | None, hi: dt.date):
     """sale_date in [lo, hi] (lo None = unbounded)."""
     cond = F.col("sale_date") <= lit_date(hi)
@@ -290,10 +312,8 @@ def weekday_weights(t: RetailTables, year: int = 2025) -> DataFrame:
     that sold on that weekday); the root is the plain mean of the store weights.
     """
     owned = store_attributes(t.org_units).where(F.col("store_kind") == "owned").select("store_id", "city_id", "region_id")
-    lines = sales_between(t, dt.date(year, 1, 1), dt.date(year, 12, 31)).join(owned.select("store_id"), "store_id", "left_semi")
-    by_day = lines.groupBy("store_id", iso_weekday("sale_date").alias("weekday")).agg(
-        F.sum("line_amount").alias("day_amount"), F.count(F.lit(1)).alias("n")
-    )
+    days = store_days(t, dt.date(year, 1, 1), dt.date(year, 12, 31)).join(owned.select("store_id"), "store_id", "left_semi")
+    by_day = days.groupBy("store_id", iso_weekday("sale_date").alias("weekday")).agg(F.sum("amount").alias("day_amount"), F.sum("lines").alias("n"))
     annual = by_day.groupBy("store_id").agg(F.sum("day_amount").alias("annual"))
     grid = annual.withColumn("weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
     store_w = (

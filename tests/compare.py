@@ -22,6 +22,10 @@ TABLES = (
     "store_rules",
     "city_weather",
     "ops_log",
+    "promotions",
+    "calendar_days",
+    "weather_places",
+    "delivery_proposals",
 )
 
 
