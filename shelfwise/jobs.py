@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.config import DEFAULT
 from shelfwise.plans import (
-    dimensions, dispatch, evaluation, export, facts, features, lifecycle, planning, promotions, quality, reference_data, restatement, sales, sizes, stock, targets,
+    dimensions, dispatch, evaluation, export, facts, features, lifecycle, move_effects, network_reports, planning, promotions, quality, reference_data, restatement, sales, sizes, stock, targets,
 )
 from shelfwise.session import checkpoint_dir
 from shelfwise.sources.tables import RetailTables
@@ -455,7 +455,7 @@ def plan_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.sales_gain_loss(_t(spark, data_dir))
+    return move_effects.sales_gain_loss(_t(spark, data_dir))
 
 
 def plan_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -522,3 +522,32 @@ def promotion_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_based_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.rule_based_orders(_t(spark, data_dir))
+
+
+# network reports and plan reviews
+def city_target_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_reports.city_target_stock(_t(spark, data_dir))
+
+
+def stock_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_reports.stock_by_class(_t(spark, data_dir))
+
+
+def broken_size_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_reports.broken_size_groups(_t(spark, data_dir))
+
+
+def skc_city_plan_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_reports.skc_city_plan_effect(_t(spark, data_dir))
+
+
+def skc_detail_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_reports.skc_detail_card(_t(spark, data_dir))
+
+
+def replenishment_evaluation_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.replenishment_evaluation_detail(_t(spark, data_dir))
+
+
+def weekly_transfer_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.weekly_transfer_review(_t(spark, data_dir))

@@ -14,7 +14,7 @@ from shelfwise.functions.dates import lit_date
 from shelfwise.functions.ratios import safe_ratio
 from shelfwise.operators.relational import materialize, merge_measures, union_all
 from shelfwise.plans import facts, stock
-from shelfwise.plans.dimensions import org_id_of, org_id_value, skus, store_attributes, store_display_rank
+from shelfwise.plans.dimensions import in_season_skus, org_id_of, org_id_value, skus, store_attributes, store_display_rank
 from shelfwise.plans.sales import best_sellers, sales_between
 from shelfwise.plans.sizes import before_after_flags, size_flags
 from shelfwise.sources.schemas import SUM_MONEY
@@ -82,6 +82,42 @@ def transfer_vs_actual(t: RetailTables, lo: dt.date = LO, hi: dt.date = HI) -> D
     return merge_measures([model, actual], keys, ["model_qty", "actual_qty"])
 
 
+def replenishment_evaluation_detail(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
+    """Per store and in-season SKU, what the plan and what the warehouse sent on D, beside the stock the
+    day before, the model's stock target and the sales of the two weeks before."""
+    d, key = settings.as_of, ["store_id", "sku_id"]
+    open_stores, season = stock.open_stores(t), in_season_skus(t.sku_master, settings).select("sku_id")
+    wh = org_id_of(t.org_units, settings.central_warehouse).withColumnRenamed("org_id", "send_org_id")
+    sides = [
+        _model_moves(t, ["replenish"], d, d).select("send_org_id", F.col("receive_org_id").alias("store_id"), "sku_id", F.col("qty").alias("model_qty")),
+        _actual_moves(t, "replenish", d, d).select("send_org_id", F.col("receive_org_id").alias("store_id"), "sku_id", F.col("send_qty").alias("actual_qty")),
+    ]
+    sent = merge_measures([s.join(F.broadcast(wh), "send_org_id", "left_semi").join(open_stores, "store_id", "left_semi").join(season, "sku_id", "left_semi") for s in sides], key, ["model_qty", "actual_qty"])
+    held = stock.day_end(t, d - dt.timedelta(days=1)).select(F.col("org_id").alias("store_id"), "sku_id", F.col("on_hand_qty").alias("stock_qty"))
+    target = facts.model_rows(t, "stock_target", d).groupBy(F.col("receive_org_id").alias("store_id"), "sku_id").agg(F.max("qty").alias("target_qty"))
+    recent = F.col("sale_date") >= lit_date(d - dt.timedelta(days=7))
+    sales = sales_between(t, d - dt.timedelta(days=14), d - dt.timedelta(days=1)).groupBy(*key).agg(
+        *[F.coalesce(F.sum(F.when(week, F.col("qty"))), F.lit(0)).alias(name) for name, week in (("sales_week_1", recent), ("sales_week_2", ~recent))]
+    )
+    return sent.join(held, key, "left").join(target, key, "left").join(sales, key, "left")
+
+
+def weekly_transfer_review(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
+    """Per route between open owned stores and in-season SKU, the planned and the shipped transfers of
+    D's week up to D, with the first day of each."""
+    monday, key = settings.week_start, ["send_org_id", "receive_org_id", "sku_id"]
+    shipped = _actual_moves(t, "transfer", monday, settings.as_of).where(F.col("send_qty") != 0)
+    planned = _model_moves(t, ["transfer"], monday, settings.as_of)
+    rows = planned.select(*key, "send_date", F.col("qty").alias("q"), F.lit(True).alias("planned")).unionByName(shipped.select(*key, "send_date", F.col("send_qty").alias("q"), F.lit(False).alias("planned")))
+    for end in key[:2]:
+        rows = rows.join(stock.open_owned_stores(t).select(F.col("store_id").alias(end)), end, "left_semi")
+    measures = []
+    for side, mine in (("model", F.col("planned")), ("actual", ~F.col("planned"))):
+        measures += [F.coalesce(F.sum(F.when(mine, F.col("q"))), F.lit(0)).alias(f"{side}_qty"), F.min(F.when(mine, F.col("send_date"))).alias(f"{side}_first_date")]
+    reviewed = rows.join(in_season_skus(t.sku_master, settings).select("sku_id"), "sku_id", "left_semi").groupBy(*key).agg(*measures)
+    return reviewed.select(lit_date(monday).alias("week_date"), *reviewed.columns)
+
+
 def plan_evaluation_summary(t: RetailTables, lo: dt.date = LO, hi: dt.date = HI, settings: Settings = DEFAULT) -> DataFrame:
     """Per day, move type and side: quantity, routes, SKCs, senders and receivers."""
     rep = (
@@ -160,69 +196,6 @@ def plan_adherence(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def sales_gain_loss(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
-    """Per SKC and city for the week of D+1: planned and actual stock effects of moves split into
-    gains (net inflow) and losses (net outflow), valued at tag price, with the city's stocked
-    stores and broken-size count on D−6, labelled with the Monday of D−6.
-
-    A move's effect is +qty at the receiving city and −qty at the sending city (the
-    warehouse has no city); effects are summed from the Monday of D+1 to D+1 and gains
-    and losses are truncated at 0 per SKC and city.
-    """
-    d1 = settings.decision_date
-    mon1 = d1 - dt.timedelta(days=d1.weekday())
-    label = settings.as_of - dt.timedelta(days=6)
-    label_mon = label - dt.timedelta(days=label.weekday())
-    cities = store_attributes(t.org_units).select("store_id", "city_id")
-    sku = t.sku_master.select("sku_id", *SKC, "tag_price")
-    model = _model_moves(t, ["replenish", "transfer", "return"], mon1, d1).select("send_org_id", "receive_org_id", "sku_id", F.coalesce("qty", F.lit(0)).alias("q"), F.lit("model").alias("side"))
-    actual = facts.load_shipments(t).where((F.col("send_date") >= lit_date(mon1)) & (F.col("send_date") <= lit_date(d1))).select(
-        "send_org_id", "receive_org_id", "sku_id", F.col("send_qty").alias("q"), F.lit("actual").alias("side")
-    )
-    moves = model.unionByName(actual)
-    legs = moves.select(
-        "side", "sku_id", F.explode(F.array(F.struct(F.col("receive_org_id").alias("org"), F.col("q").alias("e")), F.struct(F.col("send_org_id").alias("org"), (-F.col("q")).alias("e")))).alias("l")
-    ).select("side", "sku_id", F.col("l.org").alias("store_id"), F.col("l.e").alias("effect"))
-    per = legs.join(cities, "store_id", "inner").join(sku, "sku_id", "inner").groupBy(*SKC, "city_id", "side").agg(
-        F.sum("effect").alias("net"), F.sum(F.col("effect") * F.col("tag_price")).alias("net_value")
-    )
-    wide = per.groupBy(*SKC, "city_id").agg(
-        *[
-            F.sum(F.when(F.col("side") == s, F.col(c))).alias(f"{s}_{c}")
-            for s in ("model", "actual")
-            for c in ("net", "net_value")
-        ]
-    )
-    past = settings.as_of - dt.timedelta(days=6)
-    stores = t.org_units.where(F.col("org_type") == "store").select(F.col("org_id").alias("store_id"))
-    rows = stock.day_end(t, past).select(F.col("org_id").alias("store_id"), "sku_id", "on_hand_qty").join(stores, "store_id", "left_semi")
-    flags = size_flags(t, rows, "on_hand_qty", settings).join(cities, "store_id", "left")
-    dist = flags.groupBy(*SKC, "city_id").agg(F.count(F.lit(1)).alias("stocked_stores"), F.count(F.when(~F.col("is_full"), 1)).alias("broken_stores"))
-    out = wide.join(dist, [*SKC, "city_id"], "left")
-
-    def gain(c):
-        return F.greatest(F.coalesce(F.col(c), F.lit(0)), F.lit(0))
-
-    def loss(c):
-        return F.greatest(-F.coalesce(F.col(c), F.lit(0)), F.lit(0))
-
-    return out.select(
-        lit_date(label_mon).alias("week_label"),
-        *SKC,
-        "city_id",
-        gain("model_net").cast("long").alias("model_gain_qty"),
-        loss("model_net").cast("long").alias("model_loss_qty"),
-        gain("actual_net").cast("long").alias("actual_gain_qty"),
-        loss("actual_net").cast("long").alias("actual_loss_qty"),
-        gain("model_net_value").cast(SUM_MONEY).alias("model_gain_value"),
-        loss("model_net_value").cast(SUM_MONEY).alias("model_loss_value"),
-        gain("actual_net_value").cast(SUM_MONEY).alias("actual_gain_value"),
-        loss("actual_net_value").cast(SUM_MONEY).alias("actual_loss_value"),
-        F.coalesce("stocked_stores", F.lit(0)).alias("stocked_stores"),
-        F.coalesce("broken_stores", F.lit(0)).alias("broken_stores"),
-    )
-
-
 IMPACT_KEYS = ["store_id", "year_id", "quarter_id", "micro_class"]
 
 

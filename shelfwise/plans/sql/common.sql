@@ -206,4 +206,42 @@ profile AS (
             ELSE avg_turnover / CASE WHEN sum(avg_turnover) OVER (PARTITION BY store_id) = 0 THEN 1 ELSE sum(avg_turnover) OVER (PARTITION BY store_id) END END AS share
 FROM avgs
     )
+),
+season_sku AS (SELECT * FROM sku_master WHERE product_id IN (SELECT product_id FROM season_products)),
+stock_now AS (
+    SELECT org_id AS store_id, sku_id, on_hand_qty AS q FROM day_end UNION ALL SELECT org_id, sku_id, in_transit_qty FROM in_transit
+),
+available_now AS (
+    SELECT store_id, sku_id, sum(q) AS q FROM stock_now
+    WHERE store_id IN (SELECT store_id FROM stores WHERE store_kind = 'owned' AND is_open) AND sku_id IN (SELECT sku_id FROM season_sku)
+    GROUP BY 1, 2
+),
+projected_now AS (
+    SELECT store_id, sku_id, sum(q) AS q
+    FROM (
+        SELECT * FROM available_now
+        UNION ALL SELECT receive_org_id, sku_id, qty FROM current_model WHERE run_date = DATE '2026-06-28' AND output_kind IN ('replenish', 'transfer')
+        UNION ALL SELECT send_org_id, sku_id, -qty FROM current_model WHERE run_date = DATE '2026-06-28' AND output_kind IN ('transfer', 'return')
+    )
+    WHERE store_id IN (SELECT store_id FROM stores) GROUP BY 1, 2
+),
+size_runs AS (
+    SELECT r.late, st.city_id, r.store_id, r.product_id, r.color_code,
+           coalesce(bool_or((r.size_name, r.n1, r.n2) IN (('M', 'L', 'XL'), (CASE WHEN st.region_code IN ('R1', 'R2') THEN 'L' ELSE 'S' END,
+                    CASE WHEN st.region_code IN ('R1', 'R2') THEN 'XL' ELSE 'M' END, CASE WHEN st.region_code IN ('R1', 'R2') THEN 'XXL' ELSE 'L' END))), FALSE) AS is_full
+    FROM (
+        SELECT a.late, a.store_id, k.product_id, k.color_code, k.size_name, lead(k.size_name, 1) OVER w AS n1, lead(k.size_name, 2) OVER w AS n2
+        FROM (SELECT FALSE AS late, * FROM available_now UNION ALL SELECT TRUE, * FROM projected_now) a JOIN sku_master k ON k.sku_id = a.sku_id
+        WHERE a.q > 0 AND (k.product_id, k.color_code) IN (SELECT product_id, color_code FROM sku_master GROUP BY 1, 2 HAVING count(DISTINCT size_code) >= 3)
+        WINDOW w AS (PARTITION BY a.late, a.store_id, k.product_id, k.color_code ORDER BY CAST(k.size_code AS INTEGER), k.size_name)
+    ) r LEFT JOIN stores st ON st.store_id = r.store_id
+    GROUP BY 1, 2, 3, 4, 5
+),
+week_class AS (
+    SELECT product_id, color_code, arg_max(struct_pack(label := label, stage := stage), output_id) AS c
+    FROM current_model WHERE output_kind = 'skc_class' AND run_date = DATE '2026-06-22' GROUP BY 1, 2
+),
+products AS (
+    SELECT product_id, max(product_name) AS product_name, max(year_id) AS year_id, max(quarter_id) AS quarter_id, max(tiny_class) AS tiny_class, max(band) AS band
+    FROM sku_master WHERE brand = 'Main line' AND year_id >= 2015 GROUP BY 1
 )

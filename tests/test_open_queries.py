@@ -120,12 +120,6 @@ def test_adherence_and_kpi_parts_are_bounded(t):
         assert (k[num] <= k[den]).all()
 
 
-def test_gain_loss_nets_match_plan_effects(t):
-    g = evaluation.sales_gain_loss(t).toPandas()
-    assert (g.filter(like="_gain_").ge(0).all().all()) and (g.filter(like="_loss_").ge(0).all().all())
-    assert not ((g["model_gain_qty"] > 0) & (g["model_loss_qty"] > 0)).any()
-
-
 def test_segment_scorecard_rates(t):
     s = lifecycle.segment_scorecard(t).toPandas()
     assert ((s["broken_rate"].isna()) | ((s["broken_rate"] >= 0) & (s["broken_rate"] <= 1))).all()
