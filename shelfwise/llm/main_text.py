@@ -10,6 +10,7 @@ high ratios separates the lines, and the high ones mark the regions that are the
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,12 +25,20 @@ BLOCKS = set(
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 LEFT_OUT = set(
-    "aside audio button canvas datalist dialog fieldset footer form iframe math menu nav noscript object option"
+    "annotation annotation-xml aside audio button canvas datalist dialog fieldset footer form iframe menu nav noscript object option"
     " script select style svg template textarea title video".split()
 )
 LEFT_OUT_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 CONTAINERS = {"article", "main"}
 PARENTS = {"article", "body", "div", "main", "section", "td"}
+# of several articles, those with less than this share of the longest one's text are teasers
+TEASER = 1 / 3
+# start tags that end an open element although its end tag is missing: the elements they end, and
+# those that shield what stands outside them
+CELLS, ROW_GROUPS = {"td", "th"}, {"tbody", "tfoot", "thead"}
+ENDS = {tag: ({"p"}, CELLS | {"button", "caption", "object"}) for tag in BLOCKS - CELLS - ROW_GROUPS - {"tr", "caption", "body"}}
+ENDS |= {tag: (CELLS, {"table"}) for tag in CELLS} | {tag: (ROW_GROUPS, {"table"}) for tag in ROW_GROUPS} | {"tr": ({"tr"}, {"table"})}
+ENDS |= {"li": ({"li"}, {"menu", "ol", "ul"})} | {tag: ({"dd", "dt"}, {"dl"}) for tag in ("dd", "dt")}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # whole class names and ids that tell what a part is for; as a part of a longer name, such as
 # has-sidebar or side-effects, the same words say nothing
@@ -44,27 +53,29 @@ SMOOTHING = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
 
 
 class Lines(HTMLParser):
-    """Collects a page's lines: text, number of tags, characters in links, the ``article`` or
-    ``main`` element around it (0 for none) and the nearest larger element around it."""
+    """Collects a page's lines: text, number of tags, characters in links, the outermost ``article``
+    and the ``main`` element around it (0 for none) and the nearest larger element around it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, int, int]] = []
+        self.lines: list[tuple[str, int, int, int, int, int]] = []
         self.open: list[tuple[str, bool]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where each kind of element stands in ``open``
         self.by_name: set[int] = set()  # places in ``open`` of elements left out by their class or id alone
         self.article_seen = False
         self.hidden = self.links = self.link_chars = self.tags = 0
-        self.containers, self.parents, self.seen = [0], [0], 0
+        self.containers, self.parents, self.seen = [("", 0)], [0], 0
         self.text: list[str] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.link_chars, self.containers[-1], self.parents[-1]))
+            article, main = (next((i for name, i in self.containers if name == tag), 0) for tag in ("article", "main"))
+            self.lines.append((text, self.tags, self.link_chars, article, main, self.parents[-1]))
         self.text, self.tags, self.link_chars = [], 0, 0
 
     def left_out(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        if tag in LEFT_OUT or tag == "header" and len(self.containers) == 1:
+        if tag in LEFT_OUT and tag != "form" or tag == "header" and len(self.containers) == 1:
             return True
         if tag in ("html", "body", "main"):
             return False
@@ -74,21 +85,34 @@ class Lines(HTMLParser):
     def named_as_extra(self, tag: str, attrs: dict[str, str | None]) -> bool:
         """Whether the class or id tells that the element is no part of an article. Headings have
         ids made from their text, and only an article inside another one can be a comment."""
+        if tag == "form":
+            return True
         if tag in ("html", "body", "main", "header") or tag in HEADINGS or tag == "article" and len(self.containers) == 1:
             return False
         return PURPOSES.search(f"{attrs.get('class') or ''} {attrs.get('id') or ''}") is not None
 
-    def show_holders(self) -> None:
-        """Elements around the page's first article are no extras, whatever their names."""
-        for i in self.by_name:
+    def show(self, places: set[int]) -> None:
+        """Elements around the page's first article are no extras, whatever their names, and a form
+        around a headline holds the page, not fields to fill in."""
+        for i in places:
             self.open[i] = (self.open[i][0], False)
-        self.hidden -= len(self.by_name)
-        self.by_name.clear()
-        self.article_seen = self.hidden == 0
+        self.hidden -= len(places)
+        self.by_name -= places
+
+    def end_open(self, tag: str) -> None:
+        """End the elements whose end tag may be missing before this start tag."""
+        ended, shields = ENDS.get(tag, ((), ()))
+        last = max((self.places[name][-1] for name in ended if self.places[name]), default=-1)
+        if last > max((self.places[name][-1] for name in shields if self.places[name]), default=-1):
+            self.handle_endtag(self.open[last][0])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.end_open(tag)
         if tag in CONTAINERS and not self.article_seen:
-            self.show_holders()
+            self.show(set(self.by_name))
+            self.article_seen = self.hidden == 0
+        elif tag == "h1":
+            self.show({i for i in self.by_name if self.open[i][0] == "form"})
         if tag in BLOCKS and not self.hidden:
             self.end_line()
         self.tags += 1
@@ -100,6 +124,7 @@ class Lines(HTMLParser):
         if not hides and self.named_as_extra(tag, dict(attrs)):
             hides = True
             self.by_name.add(len(self.open))
+        self.places[tag].append(len(self.open))
         self.open.append((tag, hides))
         self.hidden += hides
         self.links += tag == "a"
@@ -107,7 +132,7 @@ class Lines(HTMLParser):
             self.seen += 1
             self.parents.append(self.seen)
         if tag in CONTAINERS:
-            self.containers.append(self.seen)
+            self.containers.append((tag, self.seen))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -117,10 +142,11 @@ class Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS and not self.hidden:
             self.end_line()
-        if all(name != tag for name, _ in self.open):
+        if not self.places[tag]:
             return
         while True:
             name, hides = self.open.pop()
+            self.places[name].pop()
             self.by_name.discard(len(self.open))
             self.hidden -= hides
             self.links -= name == "a"
@@ -137,7 +163,7 @@ class Lines(HTMLParser):
             self.link_chars += len(data) if self.links else 0
 
 
-def page_lines(html: str) -> list[tuple[str, int, int, int, int]]:
+def page_lines(html: str) -> list[tuple[str, int, int, int, int, int]]:
     parser = Lines()
     try:
         parser.feed(html)
@@ -165,10 +191,12 @@ def threshold(values: np.ndarray) -> float:
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by an empty line; empty if there is none.
 
-    Where the chosen lines stand in an ``article`` or ``main`` element, all lines of that
-    element belong to the text, also short ones. Elsewhere the text goes from the first chosen
-    line to the last, with the other lines of the elements around them. Lines that are mostly links
-    neither start nor end it, and stay only where they share an element with chosen ones.
+    Where there are ``article`` or ``main`` elements, the one with most text in chosen lines is the
+    text, with all its lines, also short ones. An article comes with what else its ``main`` holds, such
+    as the headline, but without much shorter articles, which are teasers. Elsewhere the text goes
+    from the first chosen line to the last, with the other lines of the elements around them. Lines
+    that are mostly links neither start nor end it, and stay only where they share an element with
+    chosen ones.
     """
     lines = page_lines(html or "")
     if not lines:
@@ -177,13 +205,16 @@ def main_text(html: str | None) -> str:
     weight = np.convolve(np.ones(len(ratio)), SMOOTHING, "full")[2:-2]
     smooth = np.convolve(ratio, SMOOTHING, "full")[2:-2] / weight
     chosen = smooth >= threshold(smooth)
-    inside = np.array([x[3] for x in lines])
-    if (inside > 0).any():
-        chars = np.bincount(inside[inside > 0], weights=np.array([len(x[0]) for x in lines])[inside > 0])
-        named = set(inside[chosen & (inside > 0)]) or {int(chars.argmax())}
-        kept = [text for text, _, _, c, _ in lines if c in named]
+    chars = np.array([len(x[0]) for x in lines])
+    article, main, parents = (np.array([x[i] for x in lines]) for i in (3, 4, 5))
+    if (article + main).any():
+        own = np.where(article > 0, article, main)
+        sizes = np.bincount(own, weights=chars * (own > 0))
+        longest = int(np.bincount(own, weights=(chars * chosen + 1e-6 * chars) * (own > 0)).argmax())
+        around = main[own == longest][0]
+        stays = (own == longest) | (around > 0) & (main == around) & ((article == 0) | (sizes[own] >= TEASER * sizes[longest]))
+        kept = [x[0] for x, stay in zip(lines, stays, strict=True) if stay]
     else:
-        parents = np.array([x[4] for x in lines])
         prose = np.array([links * 2 <= len(text) for text, _, links, *_ in lines])
         around = np.isin(parents, parents[chosen & prose])
         region = np.flatnonzero((chosen | around) & prose)
@@ -197,7 +228,8 @@ def main_text(html: str | None) -> str:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars (code points of the text) of every page.
 
-    Needs page_id, url and html; NULL or empty html gives an empty text.
+    Needs page_id, url and html; NULL or empty html gives an empty text. Repeated rows are repeated in
+    the result, and other columns are left out.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
