@@ -196,12 +196,14 @@ def without_repeats(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFr
     to white space and to the case of A-Z. Rows without id come last; different texts with the same
     id, or without one, are ordered by a hash. Rows equal in both count as one document and keep
     their text. Texts without repeats, NULL and empty
-    texts stay as they are; a text that is all repeats becomes empty.
+    texts stay as they are; a text that is all repeats becomes empty. A column ``cut_words`` of the input
+    is replaced.
     """
+    docs = docs.drop("cut_words")
     rows = keyed(docs)
     covered = stored(covered_places(rows, fewest_words))
     names = docs.columns
-    joined = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(covered.withColumnRenamed("row_key", "_key"), "_key", "left")
+    joined = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(covered.select(F.col("row_key").alias("_key"), F.col("covered").alias("_covered")), "_key", "left")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,4 +219,4 @@ def without_repeats(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFr
             yield pa.record_batch([*columns, pa.array(np.concatenate(cut) if cut else [], pa.int64())], names=[*names, "cut_words"])
 
     schema = StructType([*docs.schema.fields, StructField("cut_words", LongType())])
-    return joined.select(*names, "covered").mapInArrow(rewrite, schema)
+    return joined.select(*names, "_covered").mapInArrow(rewrite, schema)

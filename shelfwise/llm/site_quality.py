@@ -111,14 +111,30 @@ def prior_strength(rates: DataFrame, overall: float) -> float:
     return float(np.clip(overall * (1 - overall) / between - 1, 5.0, 10_000.0))
 
 
+RESULTS = ["evidence", "prior", "quality", "kept"]
+
+
 def score_documents(docs: DataFrame, labels: DataFrame, site: str = "source", section: str = "lang") -> DataFrame:
     """``docs`` with ``evidence`` (log odds from the text alone), ``prior`` (the rate of good
     documents of its section and site), ``quality`` (the chance that it is good) and ``kept``.
 
     ``labels`` holds doc_id and quality (1 good, 0 bad; other values are ignored). ``site`` and
     ``section`` name columns of ``docs``; NULL is a site or section like any other. Documents
-    without text are judged like the others. Without labels every document is kept.
+    without text are judged like the others. Repeated rows each count and get the same result. Without
+    labels every document is kept, and an empty table gives no rows. Columns of ``docs`` with the name
+    of a result are replaced by it.
     """
+    scored = judged(docs, labels, site, section)
+    return scored.select(*[c for c in docs.columns if c not in RESULTS], *[F.col(f"_{c}").alias(c) for c in RESULTS])
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, **groups: str) -> DataFrame:
+    """The documents that ``score_documents`` keeps, with all columns as they were."""
+    return judged(docs, labels, **groups).where("_kept").select(*docs.columns)
+
+
+def judged(docs: DataFrame, labels: DataFrame, site: str = "source", section: str = "lang") -> DataFrame:
+    """``docs`` with the results, their names led by an underscore."""
     features = [f"_f_{f}" for f in FEATURES]
     slim = docs.select(F.col("doc_id").alias("_id"), F.col(site).alias("_site"), F.col(section).alias("_section"), "text")
     seen = stored(described(slim).drop("text"))
@@ -139,14 +155,13 @@ def score_documents(docs: DataFrame, labels: DataFrame, site: str = "source", se
     sites = sites.select(F.col("_site").alias("of_site"), F.col("good").alias("site_good"), F.col("docs").alias("site_docs")).select("of_site", site_rate)
     rates = stored(
         sections.join(sites, F.col("_site").eqNullSafe(F.col("of_site"))).select(
-            "_site", "_section", ((F.col("good") + by_section * F.col("site_rate")) / (F.col("docs") + by_section)).alias("prior")
+            "_site", "_section", ((F.col("good") + by_section * F.col("site_rate")) / (F.col("docs") + by_section)).alias("_prior")
         )
     )
 
     same = F.col(site).eqNullSafe(F.col("_site")) & F.col(section).eqNullSafe(F.col("_section"))
     priors = docs.join(rates, same).drop("_site", "_section")
     base = float(np.log(overall / (1 - overall)))
-    scored = described(priors).withColumn("evidence", evidence)
-    scored = scored.withColumn("quality", chance(F.col("evidence") - base + log_odds(F.col("prior"))))
-    kept = (F.col("quality") >= KEEP_FROM) if len(good) else F.lit(True)
-    return scored.withColumn("kept", kept).select(*docs.columns, "evidence", "prior", "quality", "kept")
+    scored = described(priors).withColumn("_evidence", evidence)
+    scored = scored.withColumn("_quality", chance(F.col("_evidence") - base + log_odds(F.col("_prior"))))
+    return scored.withColumn("_kept", (F.col("_quality") >= KEEP_FROM) if len(good) else F.lit(True))

@@ -156,6 +156,6 @@ def document_copies(docs: DataFrame, group_rows: int = GROUP_ROWS, **targets) ->
 
 def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with each row as often as the mix takes it, all columns as they were."""
-    copies = document_copies(docs, **options).select(F.col("row_key").alias("_key"), "copies").where("copies > 0").distinct()
+    copies = document_copies(docs, **options).where("copies > 0").select(F.col("row_key").alias("_key"), F.col("copies").alias("_copies")).distinct()
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "source", "text"))
-    return keyed.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    return keyed.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
