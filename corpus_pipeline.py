@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, folder of tables) and returns a DataFrame, which is written and
 read again as the next stage's documents. All stages but the last return the columns of
 ``documents``.
+
+Missing texts count as empty ones, and a missing language or source as one of its own. Repeated rows
+are treated alike, except that only one document of each group of near-duplicates stays. An empty table
+gives an empty result. Columns besides those of ``documents`` are passed on.
 """
 
 from __future__ import annotations
@@ -19,8 +23,7 @@ from shelfwise.llm.store import stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that their text and site speak for."""
-    scored = site_quality.score_documents(docs, table(spark, sf_dir, "labels"))
-    return scored.where("kept").select(*docs.columns)
+    return site_quality.good_documents(docs, table(spark, sf_dir, "labels"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
