@@ -14,21 +14,23 @@ same first scan for a phrase.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.store import key_bits, key_filter, may_contain, stored
+from shelfwise.llm.store import discard, key_bits, key_filter, may_contain, stored
 from shelfwise.llm.text import BASE, LOWER, Block, blocks, hash_spans, mix, signed, spans
 
 LONGEST = 5
 FEWEST = 100
-SHARDS = 4
+SHARDS = 3
 TOP = 2000
 NEVER = 255
 
@@ -36,10 +38,11 @@ BREAK = np.zeros(256, bool)
 BREAK[list(b".,;:!?\n\v\f\r")] = True
 GAP = BREAK.copy()
 GAP[[9, 32]] = True
+WORD = re.compile(rb"[^ \t.,;:!?\n\v\f\r]+")
 
 
-def words_of(block: Block, langs: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and hashes of the words of a block, and the bounds of its rows.
+def hashed_words(block: Block, langs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of a block, and the bounds of its rows.
 
     Equal words of different languages have different hashes. The lowest bit of a hash says
     whether a piece of text begins with the word.
@@ -53,7 +56,7 @@ def words_of(block: Block, langs: list[str]) -> tuple[np.ndarray, np.ndarray, np
     fresh = np.ones(len(starts), bool)
     fresh[1:] = piece[1:] != piece[:-1]
     fresh[bounds[:-1][bounds[:-1] < len(starts)]] = True
-    return starts, ends, hashes | fresh.astype(np.uint64), bounds
+    return hashes | fresh.astype(np.uint64), bounds
 
 
 def phrase_keys(sums: np.ndarray, length: int) -> np.ndarray:
@@ -83,99 +86,138 @@ def phrases(words: np.ndarray, reached: np.ndarray) -> Iterator[tuple[int, np.nd
         at, sums, since = at[known], sums[known], np.maximum(own, since)[known]
 
 
-def language(docs: DataFrame) -> Column:
-    return F.coalesce(F.col("lang").cast("string"), F.lit("und"))
-
-
 def word_table(docs: DataFrame, shards: int) -> DataFrame:
-    """The hashed words of each text, by shard."""
+    """Each text with a number, its language and its hashed words, by shard."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = batch.column(1).to_pylist()
-            for block in blocks(batch.column(2)):
-                rows = slice(block.first, block.first + len(block))
-                _, _, words, bounds = words_of(block, langs[rows])
+            langs = batch.column("lang").to_pylist()
+            for block in blocks(batch.column("text")):
+                words, bounds = hashed_words(block, langs[block.first : block.first + len(block)])
                 packed = [words[low:high].tobytes() for low, high in zip(bounds[:-1], bounds[1:], strict=True)]
-                yield pa.record_batch([batch.column(0)[rows], batch.column(1)[rows], pa.array(np.diff(bounds)), pa.array(packed, pa.binary())], names=["shard", "lang", "n", "words"])
+                rows = batch.slice(block.first, len(block))
+                yield pa.record_batch([*rows.columns, pa.array(np.diff(bounds)), pa.array(packed, pa.binary())], names=[*batch.schema.names, "n", "words"])
+
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
+    numbered = docs.select(F.monotonically_increasing_id().alias("doc"), lang, F.col("text").cast("string").alias("text"))
+    texts = numbered.withColumn("shard", (F.col("doc") % shards).cast("int"))
+    return stored(texts.mapInArrow(split, "doc long, lang string, text string, shard int, n long, words binary"), "shard", compression="zstd")
+
 
-    shard = (F.monotonically_increasing_id() % shards).cast("int").alias("shard")
-    texts = docs.select(shard, language(docs).alias("lang"), F.col("text").cast("string").alias("text"))
-    return stored(texts.mapInArrow(split, "shard int, lang string, n long, words binary"), "shard")
+def joined(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts of a batch, and the row that each stands in."""
+    packed = batch.column("words").to_pylist()
+    return np.frombuffer(b"".join(packed), np.uint64), np.repeat(np.arange(len(packed)), [len(p) // 8 for p in packed])
 
 
 def scan(words: DataFrame, step: int, shards: int, reached: np.ndarray) -> DataFrame:
-    """Counts of the active phrases in one shard: key and n."""
+    """Counts of the active phrases in one shard: key, n, and one of the texts that hold it."""
     known = words.sparkSession.sparkContext.broadcast(reached)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            joined = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
-            active = [keys[first + shards > step] for _, _, keys, first in phrases(joined, known.value)]
-            for keys in active:
-                found, n = np.unique(keys, return_counts=True)
-                yield pa.record_batch([pa.array(signed(found)), pa.array(n)], names=["key", "n"])
-
-    found = words.where(F.col("shard") == step % shards).select("words").mapInArrow(count, "key long, n long")
-    counts = stored(found.groupBy("key").agg(F.sum("n").alias("n")))
+            hashes, rows = joined(batch)
+            docs = batch.column("doc").to_numpy()
+            for _, at, keys, first in phrases(hashes, known.value):
+                active = first + shards > step
+                at, keys = at[active], keys[active]
+                order = np.argsort(keys)
+                keys = keys[order]
+                new = np.flatnonzero(np.concatenate([np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1]]))
+                n = np.diff(np.append(new, len(keys)))
+                yield pa.record_batch([pa.array(signed(keys[new])), pa.array(n), pa.array(docs[rows[at[order[new]]]])], names=["key", "n", "doc"])
+
+    found = words.where(F.col("shard") == step % shards).select("doc", "words").mapInArrow(count, "key long, n long, doc long")
+    counts = stored(found.groupBy("key").agg(F.sum("n").alias("n"), F.min("doc").alias("doc")))
     known.destroy()
     return counts
 
 
-def summed(scans: list[DataFrame], fewest: int) -> DataFrame:
-    return reduce(DataFrame.unionAll, scans).groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest)
+def found_often(counts: DataFrame, often: Broadcast) -> DataFrame:
+    """Without the phrases that a bit map leaves out, which are nearly all."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_contain(often.value, batch.column("key").to_numpy().view(np.uint64))))
+
+    return counts.mapInArrow(keep, counts.schema)
+
+
+def summed(counts: list[DataFrame], fewest: int) -> DataFrame:
+    """key, n and doc of the phrases that some scans together found ``fewest`` times."""
+    return reduce(DataFrame.unionAll, counts).groupBy("key").agg(F.sum("n").alias("n"), F.min("doc").alias("doc")).where(F.col("n") >= fewest)
 
 
 def frequent_phrases(words: DataFrame, total: int, fewest: int, shards: int) -> tuple[DataFrame, np.ndarray]:
-    """key and n of all phrases with at least ``fewest`` occurrences, and the table of their slots."""
+    """key, n and doc of all phrases with at least ``fewest`` occurrences, and the table of their slots."""
     # at most LONGEST * total / fewest phrases can be frequent
     bits = min(max(total // 8, 1 << 16).bit_length(), 26)
     reached = np.full(1 << bits, NEVER, np.uint8)
-    scans: list[DataFrame] = []
-    last = 0  # the last scan after which a phrase reached the threshold that longer ones wait for
-    while len(scans) < shards or len(scans) <= last + shards:
-        step = len(scans)
-        scans.append(scan(words, step, shards, reached))
-        now = key_bits(summed(scans[-shards:], fewest).where(F.col("key").bitwiseAND(7) < LONGEST), "key", bits)
+    often = np.zeros(1 << (bits - 6), np.uint64)
+    cycle: list[DataFrame] = []  # counts of the last scans, which phrases may still add to
+    settled: list[DataFrame] = []  # of the scans before them, only what may be frequent
+    step = last = 0  # ``last`` is the last scan after which a phrase reached the threshold that longer ones wait for
+    while step < shards or step <= last + shards:
+        cycle.append(scan(words, step, shards, reached))
+        # what occurs so often in all shards does so often in one of them
+        often |= key_bits(cycle[-1].where(F.col("n") >= -(-fewest // shards)), "key", bits)
+        known = words.sparkSession.sparkContext.broadcast(often)
+        now = key_bits(summed([found_often(c, known) for c in cycle], fewest).where(F.col("key").bitwiseAND(7) < LONGEST), "key", bits)
         new = np.unpackbits(now.view(np.uint8), bitorder="little").astype(bool) & (reached == NEVER)
         if new.any():
             reached[new] = last = step
-    return stored(summed(scans, fewest)), reached
+        step += 1
+        if len(cycle) == shards:
+            settled.append(stored(found_often(cycle[0], known)))
+            discard(cycle.pop(0))
+        known.destroy()
+    # every phrase has ended its cycle by now, so the last scans count as they are
+    return stored(summed([*settled, *cycle], fewest)), reached
+
 
+def pair_hash(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    return mix(keys ^ mix(docs.view(np.uint64)))
 
-def spelled(docs: DataFrame, frequent: DataFrame, reached: np.ndarray) -> DataFrame:
-    """lang, words and parts of every frequent phrase of two words or more, by key.
 
-    ``cuts`` lists, for each way to cut the phrase in two, the keys of both parts.
+def spelled(words: DataFrame, frequent: DataFrame, reached: np.ndarray) -> DataFrame:
+    """lang, words and parts of every frequent phrase, by key, as the text ``doc`` has them.
+
+    ``parts`` lists, for each way to cut the phrase in two, the keys of both parts.
     """
-    wanted = key_filter(frequent, "key")
-    known = docs.sparkSession.sparkContext.broadcast(reached)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([pa.array(signed(pair_hash(batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy())))], names=["pair"])
+
+    wanted = key_filter(frequent.select("key", "doc").mapInArrow(pairs, "pair long"), "pair", len(reached).bit_length() - 1)
+    known = words.sparkSession.sparkContext.broadcast(reached)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = batch.column(0).to_pylist()
-            for block in blocks(batch.column(1)):
-                starts, ends, words, bounds = words_of(block, langs[block.first : block.first + len(block)])
-                data, by_length = LOWER[block.data].tobytes(), []
-                for length, at, keys, _ in phrases(words, known.value):
-                    every = np.zeros(len(words), np.uint64)
-                    every[at] = keys
-                    by_length.append(every)
-                    if length == 1:
-                        continue
-                    hit = np.flatnonzero(may_contain(wanted.value, keys))
-                    found, one = np.unique(keys[hit], return_index=True)
-                    at = at[hit[one]]
-                    texts = [b" ".join(data[starts[i] : ends[i]] for i in range(first, first + length)).decode() for first in at.tolist()]
-                    parts = np.stack([by_length[k][at + j] for cut in range(1, length) for k, j in ((cut - 1, 0), (length - cut - 1, cut))], 1)
-                    row = np.searchsorted(bounds, at, "right") - 1
-                    cuts = pa.FixedSizeListArray.from_arrays(pa.array(signed(parts.ravel())), 2 * length - 2).cast(pa.list_(pa.int64()))
-                    yield pa.record_batch(
-                        [pa.array(signed(found)), batch.column(0).take(pa.array(row + block.first)), pa.array(texts, pa.string()), cuts], names=["key", "lang", "phrase", "parts"]
-                    )
-
-    texts = docs.select(language(docs).alias("lang"), F.col("text").cast("string").alias("text"))
-    found = texts.mapInArrow(spell, "key long, lang string, phrase string, parts array<long>")
+            hashes, rows = joined(batch)
+            docs, first = batch.column("doc").to_numpy(), np.searchsorted(rows, np.arange(batch.num_rows))
+            split: dict[int, list[bytes]] = {}
+            by_length = []
+            for length, at, keys, _ in phrases(hashes, known.value):
+                every = np.zeros(len(hashes), np.uint64)
+                every[at] = keys
+                by_length.append(every)
+                hit = np.flatnonzero(may_contain(wanted.value, pair_hash(keys, docs[rows[at]]))) if length > 1 else []
+                if not len(hit):
+                    continue
+                found, one = np.unique(keys[hit], return_index=True)
+                at = at[hit[one]]
+                texts = []
+                for row, i in zip(rows[at].tolist(), (at - first[rows[at]]).tolist(), strict=True):
+                    if row not in split:
+                        split[row] = WORD.findall(batch.column("text")[row].as_py().encode().translate(LOWER.tobytes()))
+                    texts.append(b" ".join(split[row][i : i + length]).decode())
+                parts = np.stack([by_length[k][at + j] for cut in range(1, length) for k, j in ((cut - 1, 0), (length - cut - 1, cut))], 1)
+                cuts = pa.FixedSizeListArray.from_arrays(pa.array(signed(parts.ravel())), 2 * length - 2).cast(pa.list_(pa.int64()))
+                row = pa.array(rows[at])
+                yield pa.record_batch([pa.array(signed(found)), batch.column("lang").take(row), pa.array(texts, pa.string()), cuts], names=["key", "lang", "phrase", "parts"])
+
+    found = words.select("doc", "lang", "text", "words").mapInArrow(spell, "key long, lang string, phrase string, parts array<long>")
     return found.groupBy("key").agg(F.any_value(F.struct("lang", "phrase", "parts")).alias("x")).select("key", "x.*")
 
 
@@ -196,7 +238,7 @@ def collocations(docs: DataFrame, fewest: int = FEWEST, top: int = TOP, shards:
     total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     frequent, reached = frequent_phrases(words, total, fewest, shards)
     longer = frequent.where(F.col("key").bitwiseAND(7) > 1)
-    found = stored(longer.withColumnRenamed("n", "a").join(spelled(docs, longer, reached), "key"))
+    found = stored(longer.select("key", F.col("n").alias("a")).join(spelled(words, longer, reached), "key"))
 
     # a phrase whose extension by one word is as frequent never occurs without it
     extended = found.where(F.size("parts") > 2).select("a", F.explode(F.array(F.expr("parts[size(parts) - 2]"), F.expr("parts[1]"))).alias("key"))

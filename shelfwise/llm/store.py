@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import weakref
 
 import numpy as np
 from pyspark import Broadcast
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 from shelfwise.session import checkpoint_dir
 
 
-def stored(df: DataFrame, *by: str) -> DataFrame:
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def stored(df: DataFrame, *by: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as Parquet in the shared checkpoint folder and return a frame that reads it.
 
     With columns ``by``, a filter on them reads only the files that it needs.
@@ -21,8 +25,16 @@ def stored(df: DataFrame, *by: str) -> DataFrame:
     its true size, so that Spark broadcasts it only where it is small.
     """
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{uuid.uuid4().hex}"
-    df.write.partitionBy(*by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.partitionBy(*by).parquet(path, compression=compression)
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[out] = path
+    return out
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the files of a frame that ``stored`` returned and that nothing will read again."""
+    path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_folders.pop(df))
+    path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 FILTER_BITS = 26
@@ -42,18 +54,18 @@ def key_bits(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarra
     return out
 
 
-def key_filter(keys: DataFrame, column: str) -> Broadcast:
+def key_filter(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> Broadcast:
     """A bit map of the hashes in a long column, for dropping most other hashes early.
 
-    It takes 2**FILTER_BITS bits however many keys there are. It never misses a key, but lets
+    It takes 2**bits bits however many keys there are. It never misses a key, but lets
     others through, more of them as it fills; whoever uses it checks the keys afterwards.
     """
-    return keys.sparkSession.sparkContext.broadcast(key_bits(keys, column))
+    return keys.sparkSession.sparkContext.broadcast(key_bits(keys, column, bits))
 
 
 def may_contain(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the unsigned hashes a ``key_filter`` lets through."""
-    slot = hashes >> np.uint64(64 - FILTER_BITS)
+    slot = hashes >> np.uint64(64 - (len(bits).bit_length() + 5))
     return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
 
 
