@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.config import DEFAULT
 from shelfwise.plans import (
-    dimensions, dispatch, evaluation, export, facts, features, lifecycle, move_effects, network_reports, planning, promotions, quality, reference_data, restatement, sales, sizes, stock, targets,
+    balancing, dimensions, dispatch, evaluation, export, facts, features, lifecycle, move_effects, network_reports, planning, promotions, quality, reference_data, restatement, sales, sizes, stock, stock_audit, targets,
 )
 from shelfwise.session import checkpoint_dir
 from shelfwise.sources.tables import RetailTables
@@ -551,3 +551,24 @@ def replenishment_evaluation_detail(spark: SparkSession, data_dir: str) -> DataF
 
 def weekly_transfer_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.weekly_transfer_review(_t(spark, data_dir))
+
+
+# plans from stock targets, and where stock came from
+def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries that fill stores up to their targets, scarce SKUs shared fairly."""
+    return balancing.replenishment_plan(_t(spark, data_dir))
+
+
+def transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers of surplus stock to stores short of their targets, within the city first."""
+    return balancing.transfer_plan(_t(spark, data_dir))
+
+
+def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock on hand by the date it arrived."""
+    return stock_audit.stock_ageing(_t(spark, data_dir))
+
+
+def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months, orgs and SKUs whose ledger differs from the source documents."""
+    return stock_audit.ledger_audit(_t(spark, data_dir))

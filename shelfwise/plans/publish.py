@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise.config import DEFAULT, Settings
 from shelfwise.functions.dates import lit_date, parse_yyyymmdd
 from shelfwise.operators.relational import materialize
-from shelfwise.plans import dispatch, export, facts, features, planning, quality, reference_data, restatement, sales, stock, targets
+from shelfwise.plans import balancing, dispatch, export, facts, features, planning, quality, reference_data, restatement, sales, stock, targets
 from shelfwise.sources import sinks
 from shelfwise.sources.tables import RetailTables
 
@@ -117,6 +117,18 @@ def publish_replenishment_orders(t: RetailTables, path: str, settings: Settings
     sinks.replace_dates(lines, path, "bill_date", settings.decision_date, settings.decision_date)
 
 
+def publish_replenishment_plan(t: RetailTables, path: str, settings: Settings = DEFAULT) -> None:
+    """Write the deliveries planned on D from stock targets by run date."""
+    plan = balancing.replenishment_plan(t, settings).withColumn("run_date", lit_date(settings.as_of))
+    sinks.replace_dates(plan, path, "run_date", settings.as_of, settings.as_of)
+
+
+def publish_transfer_plan(t: RetailTables, path: str, settings: Settings = balancing.MONDAY) -> None:
+    """Write the transfers planned on D from stock targets by run date."""
+    plan = balancing.transfer_plan(t, settings).withColumn("run_date", lit_date(settings.as_of))
+    sinks.replace_dates(plan, path, "run_date", settings.as_of, settings.as_of)
+
+
 def publish_rule_based_orders(t: RetailTables, path: str, settings: Settings = DEFAULT) -> None:
     """Write the order lines for D+1 that follow the source system's proposals."""
     sinks.replace_dates(planning.rule_based_orders(t, settings), path, "bill_date", settings.decision_date, settings.decision_date)
