@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.config import DEFAULT
 from shelfwise.plans import (
-    balancing, dimensions, dispatch, evaluation, export, facts, features, lifecycle, move_effects, network_reports, planning, promotions, quality, reference_data, restatement, sales, sizes, stock, stock_audit, targets,
+    balancing, dimensions, dispatch, evaluation, export, facts, features, forecasting, lifecycle, move_effects, network_reports, planning, promotions, quality, reference_data, restatement, sales, sizes, stock, stock_audit, targets,
 )
 from shelfwise.session import checkpoint_dir
 from shelfwise.sources.tables import RetailTables
@@ -572,3 +572,19 @@ def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months, orgs and SKUs whose ledger differs from the source documents."""
     return stock_audit.ledger_audit(_t(spark, data_dir))
+
+
+# forecasts
+def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantities of each SKC over the next one, two and four weeks, with bounds."""
+    return forecasting.sales_forecast(_t(spark, data_dir))
+
+
+def turnover_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turnover of each store on the next seven days."""
+    return forecasting.turnover_forecast(_t(spark, data_dir))
+
+
+def demand_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stores would have sold on days without stock."""
+    return forecasting.demand_recovery(_t(spark, data_dir))

@@ -133,13 +133,18 @@ def recent_means(t: RetailTables, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
+def feature_days(t: RetailTables, settings: Settings = DEFAULT, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """The days D…D+horizon−1 of each store with recent means for their day type."""
+    means = recent_means(t, settings).where((F.col("mean_3") >= 0) & (F.col("mean_7") >= 0))
+    dates = t.spark.range(horizon).select(F.col("id").cast("int").alias("horizon_day"), F.date_add(lit_date(settings.as_of), F.col("id").cast("int")).alias("feature_date"))
+    dates = dates.withColumn("day_type", day_type(F.col("feature_date")))
+    return means.join(F.broadcast(dates), "day_type", "inner")
+
+
 def turnover_features(t: RetailTables, settings: Settings = DEFAULT, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Feature rows per store for D…D+horizon−1: day type, known turnover, weighted weather, recent means."""
     d = settings.as_of
-    means = recent_means(t, settings).where((F.col("mean_3") >= 0) & (F.col("mean_7") >= 0))
-    dates = t.spark.range(horizon).select(F.col("id").cast("int").alias("horizon_day"), F.date_add(lit_date(d), F.col("id").cast("int")).alias("feature_date"))
-    dates = dates.withColumn("day_type", day_type(F.col("feature_date")))
-    rows = means.join(F.broadcast(dates), "day_type", "inner")
+    rows = feature_days(t, settings, horizon)
     turnover = daily_turnover(t, settings).select("store_id", F.col("day_date").alias("feature_date"), "turnover")
     weather = weighted_weather(t, settings, horizon).withColumnRenamed("weather_date", "feature_date")
     out = rows.join(turnover, ["store_id", "feature_date"], "left").join(weather, ["store_id", "feature_date"], "left")
