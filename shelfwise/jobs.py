@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.config import DEFAULT
 from shelfwise.plans import (
-    balancing, dimensions, dispatch, evaluation, export, facts, features, forecasting, lifecycle, move_effects, network_reports, planning, promotions, quality, reference_data, restatement, sales, sizes, stock, stock_audit, targets,
+    balancing, dimensions, dispatch, evaluation, export, facts, features, forecasting, lifecycle, marts, move_effects, network_reports, planning, promotions, quality, reference_data, restatement, sales, sizes, stock, stock_audit, targets,
 )
 from shelfwise.session import checkpoint_dir
 from shelfwise.sources.tables import RetailTables
@@ -588,3 +588,8 @@ def turnover_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stores would have sold on days without stock."""
     return forecasting.demand_recovery(_t(spark, data_dir))
+
+
+def rebuild_daily_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and control totals of the daily marts after rebuilding the week up to the run date."""
+    return marts.rebuild_daily_marts(_t(spark, data_dir), _scratch(spark, "daily_marts"))
