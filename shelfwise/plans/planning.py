@@ -135,13 +135,32 @@ def allocate_replenishment(t: RetailTables, settings: Settings = DEFAULT) -> Dat
     return materialize(passthrough.unionByName(filled))
 
 
+def independent_transfers(reqs: DataFrame, pools: DataFrame, sku: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split each sender's requests and stock into groups that share no SKC.
+
+    A request depends on the stock of its candidates and on what is left of their SKCs, so requests
+    that reach a common SKC, directly or through others, must be filled in sequence. All others are
+    independent, also at the same sender. Adds ``part`` to both frames. Left out are requests without
+    a sender or for SKUs outside the catalogue, which get nothing, and stock that nobody asks for.
+    """
+    reqs = reqs.where("sender is not null")
+    node = F.concat_ws("|", F.col("sender").cast("string"), "skc")
+    wanted = reqs.select("sender", "requested_sku_id", "candidates").distinct()
+    reached = wanted.select("sender", "requested_sku_id", F.explode("candidates.sku_id").alias("sku_id")).join(sku, "sku_id")
+    asked = sku.select(F.col("sku_id").alias("requested_sku_id"), F.col("skc").alias("_asked"))
+    links = reached.join(asked, "requested_sku_id").select(F.concat_ws("|", F.col("sender").cast("string"), "_asked").alias("src"), node.alias("dst"))
+    parts = connected_components(links.distinct()).select(F.col("node").alias("_node"), F.col("component").alias("part"))
+    of_requests = reqs.join(sku.withColumnRenamed("sku_id", "requested_sku_id"), "requested_sku_id").withColumn("_node", node)
+    return of_requests.join(parts, "_node").drop("_node", "skc"), pools.withColumn("_node", node).join(parts, "_node").drop("_node")
+
+
 def allocate_transfers(t: RetailTables, settings: Settings = DEFAULT, run_date: dt.date | None = None) -> DataFrame:
     """Fill store-to-store transfer requests per sending store from its own stock and substitutes.
 
-    Transfer models run weekly, so the run date defaults to the Monday of D's week. Each
-    sender is an independent group: its requests (output_id order) draw on its own day-end
-    stock, and before every request the candidates are re-sorted by the remaining stock of
-    their SKC, smallest first.
+    Transfer models run weekly, so the run date defaults to the Monday of D's week. A sender's
+    requests (output_id order) draw on its own day-end stock, and before every request the
+    candidates are re-sorted by the remaining stock of their SKC, smallest first. Requests of a
+    sender that share no SKC are filled in parallel.
     """
     run = run_date or settings.week_start
     rows = facts.model_rows(t, "transfer", run)
@@ -161,7 +180,9 @@ def allocate_transfers(t: RetailTables, settings: Settings = DEFAULT, run_date:
         .select(F.col("org_id").alias("sender"), "sku_id", F.col("on_hand_qty").alias("stock"))
         .join(sku, "sku_id", "inner")
     )
-    filled = _grouped_allocation(reqs, pools.select("sku_id", "skc", "stock", "sender"), "sender", fill_by_remaining_skc_stock)
+    checkpoint_dir(t.spark)
+    split, stocked = independent_transfers(reqs, pools, sku)
+    filled = _grouped_allocation(split, stocked.select("sku_id", "skc", "stock", "part"), "part", fill_by_remaining_skc_stock)
     senders_of = reqs.select("output_id", F.col("sender").alias("send_org_id"))
     return filled.join(senders_of, "output_id", "left").select("output_id", "send_org_id", *[c for c in ALLOCATION_SCHEMA.fieldNames() if c != "output_id"])
 

@@ -124,3 +124,19 @@ def test_segment_scorecard_rates(t):
     s = lifecycle.segment_scorecard(t).toPandas()
     assert ((s["broken_rate"].isna()) | ((s["broken_rate"] >= 0) & (s["broken_rate"] <= 1))).all()
     assert (s["selling_stores"] >= 0).all()
+
+
+def test_one_sender_splits_into_independent_transfers(spark):
+    """Invented stock: SKUs 1 and 2 share a colour, 3 replaces 2, 4 stands alone; 99 is unknown."""
+    sku = spark.createDataFrame([(1, "7|a"), (2, "7|a"), (3, "8|a"), (4, "9|a"), (5, "9|b")], "sku_id long, skc string")
+    schema = "output_id long, sender long, requested_sku_id long, candidates array<struct<sku_id long, priority int>>"
+    asked = [(10, 5, 1, [(1, 0)]), (11, 5, 2, [(2, 0), (3, 1)]), (12, 5, 3, [(3, 0), (99, 1)]), (13, 5, 4, [(4, 0)]), (14, 6, 4, [(4, 0)]), (15, None, 4, [(4, 0)]), (16, 5, 99, [(99, 0)])]
+    pools = spark.createDataFrame([(s, k, 1) for s in (5, 6) for k in range(1, 6)], "sender long, sku_id long, stock int").join(sku, "sku_id")
+    requests, stocked = planning.independent_transfers(spark.createDataFrame(asked, schema), pools, sku)
+    groups, stocks = {}, {}
+    for r in requests.collect():
+        groups.setdefault(r.part, set()).add(r.output_id)
+    for r in stocked.collect():
+        stocks.setdefault(r.part, set()).add((r.sender, r.sku_id))
+    assert sorted(map(sorted, groups.values())) == [[10, 11, 12], [13], [14]]
+    assert sorted(map(sorted, stocks.values())) == [[(5, 1), (5, 2), (5, 3)], [(5, 4)], [(6, 4)]]
