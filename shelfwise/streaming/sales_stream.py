@@ -1,13 +1,12 @@
 """Streaming ingest of POS lines and ledger movements.
 
 POS lines arrive as versions: exact re-sends, late lines and corrections with a later
-``loaded_at``. The stream keeps a *current-version store* of the newest version per
-line_id, laid out in hash buckets of line_id. Each micro-batch rewrites only the buckets it
-touches (dynamic partition overwrite), keeping the newest version per line, which makes a
-replayed batch harmless: the merge is idempotent, so a restart from the checkpoint neither
-loses nor double-counts a line. The clean fact and the store-day totals are derived from
-the store; the totals are kept per bucket, recomputed for touched buckets only, and summed
-over buckets when read.
+``loaded_at``. The stream keeps the newest version of each line, laid out by billing date, so a
+micro-batch rewrites only the dates it touches. An index of the dates under which each line ever
+arrived finds the date that a correction moves a line away from. The index is written first, and the
+newest version wins whenever a batch is merged, so a batch that is replayed after a stop neither loses
+nor double-counts a line. The clean fact is derived from these lines, and the store-day totals are
+recomputed for the touched dates only.
 
 Ledger movements never change once written, so their balances are a plain streaming
 aggregation whose state lives in the checkpoint.
@@ -15,18 +14,25 @@ aggregation whose state lives in the checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
+from shelfwise.functions.dates import parse_yyyymmdd
 from shelfwise.operators.relational import latest_per_key, materialize
 from shelfwise.plans import facts
 from shelfwise.session import checkpoint_dir
+from shelfwise.sources import sinks
 from shelfwise.sources.schemas import RECEIPT_LINES, STOCK_MOVES, SUM_MONEY
 from shelfwise.sources.tables import RetailTables
 
-BUCKETS = 64
+# file names within the folder of a run
+LINES, INDEX, TOTALS = "lines_by_date", "line_dates", "store_day_totals"
+TOTALS_SCHEMA = "store_id long, sale_date date, lines long, qty long, amount decimal(28,2), billed_on date"
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -34,8 +40,10 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/shelfwise-streams/{job}/{uuid.uuid4().hex}"
 
 
-def bucket_of(key: F.Column, buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def billing_day() -> Column:
+    """The date a line is stored under; lines without a usable date share the first one."""
+    day = parse_yyyymmdd("bill_date")
+    return F.when(day.between(F.lit(sinks.FIRST_DATE), F.lit(sinks.LAST_DATE)), day).otherwise(F.lit(sinks.FIRST_DATE))
 
 
 def _stream_reader(spark: SparkSession, schema, path: str, max_files: int | None):
@@ -56,94 +64,79 @@ def read_receipt_stream(spark: SparkSession, path: str, max_files: int | None =
     return _stream_reader(spark, RECEIPT_LINES, path, max_files)
 
 
-def _store_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _read_by_date(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table partitioned by billing date; empty before the first batch."""
+    if not sinks.partition_dates(spark, path, "billed_on"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def merge_versions(spark: SparkSession, batch: DataFrame, store_path: str, buckets: int = BUCKETS) -> list[int]:
-    """Merge a batch of line versions into the current-version store; return touched buckets."""
-    batch = batch.withColumn("bucket", bucket_of(F.col("line_id"), buckets))
-    touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-    if not touched:
+def current_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of every POS line that a stream has read, with the date it is stored under."""
+    return _read_by_date(spark, f"{folder}/{LINES}", StructType([*RECEIPT_LINES.fields, StructField("billed_on", DateType())]))
+
+
+def merge_versions(batch: DataFrame, batch_id: int, folder: str) -> list[dt.date]:
+    """Merge a batch of line versions into the stored lines; return the dates that were rewritten."""
+    spark = batch.sparkSession
+    newest = materialize(latest_per_key(batch, ["line_id"], [F.col("loaded_at").desc()]).withColumn("billed_on", billing_day()))
+    first, last = newest.agg(F.min("line_id"), F.max("line_id")).first()
+    if first is None:
         return []
-    newest = latest_per_key(batch, ["line_id"], [F.col("loaded_at").desc()])
-    if _store_exists(spark, store_path):
-        old = spark.read.schema(newest.schema).parquet(store_path).where(F.col("bucket").isin(touched))
-        merged = latest_per_key(old.unionByName(newest), ["line_id"], [F.col("loaded_at").desc()])
-        # materialise before overwriting the buckets the merge is reading
-        merged = materialize(merged)
-    else:
-        merged = newest
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(store_path)
+    index = f"{folder}/{INDEX}"
+    newest.select("line_id", "billed_on").sortWithinPartitions("line_id").write.mode("overwrite").parquet(f"{index}/batch={batch_id}")
+    # the range of ids lets the scan skip the files and row groups of other lines
+    places = spark.read.schema("line_id long, billed_on date").parquet(index).where(F.col("line_id").between(first, last))
+    touched = [r.billed_on for r in places.join(newest.select("line_id"), "line_id", "left_semi").select("billed_on").distinct().collect()]
+    old = current_lines(spark, folder).where(F.col("billed_on").isin(touched))
+    # few files per date, with large dates split; written elsewhere first, as it reads the dates that it replaces
+    merged = materialize(latest_per_key(old.unionByName(newest), ["line_id"], [F.col("loaded_at").desc()]).hint("rebalance", "billed_on"))
+    sinks.replace_dates(merged, f"{folder}/{LINES}", "billed_on", only=touched)
     return touched
 
 
-def clean_from_store(spark: SparkSession, t: RetailTables, store_path: str) -> DataFrame:
-    """The clean sales fact derived from the current-version store."""
-    current = spark.read.parquet(store_path)
-    view = t.with_table("receipt_lines", current.drop("bucket"))
-    return facts.load_sales_fact(view)
+def _consume(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], folder: str) -> None:
+    """Process what is available, resuming from the folder's checkpoint."""
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{folder}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def sales_stream_ingest(t: RetailTables, source_path: str | None = None, folder: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Stream POS lines into the current-version store and return the clean sales fact.
+    """Stream POS lines into the stored current lines and return the clean sales fact.
 
     The stream runs until it has consumed what is available (``availableNow``); rerunning
     with the same folder resumes from its checkpoint.
     """
-    spark = t.spark
-    folder = folder or run_folder(spark, "sales_stream_ingest")
-    store = f"{folder}/current_lines"
-    source = source_path or t.path("receipt_lines")
-    stream = read_receipt_stream(spark, source, max_files)
+    folder = folder or run_folder(t.spark, "sales_stream_ingest")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_versions(spark, batch, store)
+        merge_versions(batch, batch_id, folder)
 
-    q = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    q.awaitTermination()
-    return clean_from_store(spark, t, store)
+    _consume(read_receipt_stream(t.spark, source_path or t.path("receipt_lines"), max_files), on_batch, folder)
+    return facts.load_sales_fact(t.with_table("receipt_lines", current_lines(t.spark, folder).drop("billed_on")))
 
 
-def store_day_totals(spark: SparkSession, t: RetailTables, store_path: str, totals_path: str, touched: list[int]) -> None:
-    """Recompute per-bucket store-day totals for the touched buckets of the version store."""
+def update_store_days(t: RetailTables, folder: str, touched: list[dt.date]) -> None:
+    """Recompute the totals per store and day of the touched dates from the stored lines."""
     if not touched:
         return
-    current = spark.read.parquet(store_path).where(F.col("bucket").isin(touched))
-    fact = facts.sales_lines(t.with_table("receipt_lines", current.drop("bucket"))).withColumn("bucket", bucket_of(F.col("line_id")))
-    part = fact.groupBy("bucket", "store_id", "sale_date").agg(
+    current = current_lines(t.spark, folder).where(F.col("billed_on").isin(touched)).drop("billed_on")
+    fact = facts.sales_lines(t.with_table("receipt_lines", current)).withColumn("billed_on", billing_day())
+    totals = fact.groupBy("billed_on", "store_id", "sale_date").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("qty").cast("long").alias("qty"), F.sum("line_amount").cast(SUM_MONEY).alias("amount")
     )
-    # a bucket whose lines all became invalid must still be replaced, so write an empty-safe frame
-    empty = spark.createDataFrame([(b,) for b in touched], "bucket int")
-    keyed = empty.join(part, "bucket", "left")
-    keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(totals_path)
+    sinks.replace_dates(totals.hint("rebalance", "billed_on"), f"{folder}/{TOTALS}", "billed_on", only=touched)
 
 
 def store_day_sales_stream(t: RetailTables, source_path: str | None = None, folder: str | None = None, max_files: int | None = None) -> DataFrame:
     """Stream POS lines and keep per-store, per-day totals of clean sales current."""
-    spark = t.spark
-    folder = folder or run_folder(spark, "store_day_sales_stream")
-    store, totals = f"{folder}/current_lines", f"{folder}/store_day_totals"
-    stream = read_receipt_stream(spark, source_path or t.path("receipt_lines"), max_files)
+    folder = folder or run_folder(t.spark, "store_day_sales_stream")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_versions(spark, batch, store)
-        store_day_totals(spark, t, store, totals, touched)
-
-    q = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    q.awaitTermination()
-    return read_store_day_totals(spark, totals)
+        update_store_days(t, folder, merge_versions(batch, batch_id, folder))
 
-
-def read_store_day_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    parts = spark.read.parquet(totals_path).where(F.col("store_id").isNotNull())
-    return parts.groupBy("store_id", "sale_date").agg(
-        F.sum("lines").alias("lines"), F.sum("qty").cast("long").alias("qty"), F.sum("amount").cast(SUM_MONEY).alias("amount")
-    )
+    _consume(read_receipt_stream(t.spark, source_path or t.path("receipt_lines"), max_files), on_batch, folder)
+    return _read_by_date(t.spark, f"{folder}/{TOTALS}", TOTALS_SCHEMA).drop("billed_on")
 
 
 def ledger_stream_balances(t: RetailTables, source_path: str | None = None, folder: str | None = None, max_files: int | None = None) -> DataFrame:

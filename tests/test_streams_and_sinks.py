@@ -11,6 +11,7 @@ from shelfwise.sources import sinks
 from shelfwise.sources.tables import RetailTables
 from shelfwise.streaming import sales_stream
 from tests.compare import assert_same_rows, rows_of_spark
+from tests.tables import small_tables
 
 
 def _split_source(spark, root, table, order_col, folder):
@@ -39,13 +40,37 @@ def test_sales_stream_restart_matches_batch(spark, root):
     expected = facts.load_sales_fact(t)
     assert first <= fact.count()
     assert_same_rows(rows_of_spark(fact), rows_of_spark(expected), "sales_stream_ingest")
-    totals = sales_stream.store_day_sales_stream(t, source_path=source, folder=f"{scratch}/totals")
+    # the totals are stopped and started again between the two halves as well
+    later = f"{scratch}/later"
+    _copy_part(spark, f"{scratch}/part1", later)
+    sales_stream.store_day_sales_stream(t, source_path=later, folder=f"{scratch}/totals")
+    _copy_part(spark, f"{scratch}/part2", later)
+    totals = sales_stream.store_day_sales_stream(t, source_path=later, folder=f"{scratch}/totals")
     batch = expected.groupBy("store_id", "sale_date").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("qty").cast("long").alias("qty"), F.sum("line_amount").cast("decimal(28,2)").alias("amount")
     )
     assert_same_rows(rows_of_spark(totals.select(*batch.columns)), rows_of_spark(batch), "store_day_sales_stream")
 
 
+def test_batch_rewrites_only_its_dates(spark, tmp_path):
+    """Invented lines: the second batch corrects line 2, which moves it to the next day, and re-sends an old version of line 4."""
+    def version(line_id, day, loaded):
+        return {"line_id": line_id, "bill_date": day, "qty": loaded, "loaded_at": dt.datetime(2026, 6, loaded)}
+
+    def batch(*versions):
+        return small_tables(spark, receipt_lines=versions).receipt_lines
+
+    folder, jun = str(tmp_path), lambda day: dt.date(2026, 6, day)
+    first = batch(version(1, "20260601", 10), version(2, "20260602", 10), version(3, "20260604", 10), version(4, "20260605", 12), version(5, "no date", 10))
+    assert len(sales_stream.merge_versions(first, 0, folder)) == 5
+    second = batch(version(2, "20260603", 11), version(4, "20260603", 11))
+    for _ in range(2):  # a replayed batch changes nothing
+        assert sorted(sales_stream.merge_versions(second, 1, folder)) == [jun(2), jun(3), jun(5)]
+        rows = {(r.line_id, r.billed_on, r.qty) for r in sales_stream.current_lines(spark, folder).collect()}
+        assert rows == {(1, jun(1), 10), (2, jun(3), 11), (3, jun(4), 10), (4, jun(5), 12), (5, sinks.FIRST_DATE, 10)}
+    assert sales_stream.merge_versions(batch(), 2, folder) == []
+
+
 def test_ledger_stream_restart_matches_batch(spark, root):
     scratch = tempfile.mkdtemp(prefix="shelfwise-test-")
     _split_source(spark, root, "stock_moves", "move_id", scratch)
