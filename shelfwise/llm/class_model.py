@@ -1,18 +1,20 @@
 """Scoring texts with a class-based bigram language model.
 
-Every word belongs to a unit: a common word is its own, other words share one with the words
-that end alike. Exchange clustering moves units between classes as long as the bigrams of
-classes become likelier. A text's probability is the product, over its words, of the chance that
-the word's class follows the last one, of the unit in its class and of the word in its unit.
+Exchange clustering starts with units: a common word is its own, other words share one with the
+words that end alike. Units move between classes as long as the bigrams of classes become likelier.
+Then every other word leaves its unit for the class that suits its own neighbours best. A text's
+probability is the product, over its words, of the chance that the word's class follows the last
+one and of the word in its class.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,10 @@ ENDING_BYTES = 3
 CLASSES = 48
 UNITS = 1 + COMMON_WORDS + ENDINGS
 PASSES = 6
-# words whose counts every task holds; the counts of all others come by a join
-HELD_WORDS = 1 << 17
+# words whose counts and classes every task holds; those of all others come by a join
+HELD_WORDS = 1 << 18
+# marks the classes of words that a task doesn't hold
+NOT_HELD = 128
 
 END = np.uint64(0x9E3779B97F4A7C15)
 
@@ -124,95 +128,203 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, passes: int =
     return of
 
 
+def word_classes(texts: DataFrame, common: np.ndarray, of: np.ndarray, between: np.ndarray, groups: int) -> DataFrame:
+    """word, n, class: the class that suits the neighbours of each word best, for all but the common words.
+
+    ``of`` has the classes of the units and ``between`` the bigrams of those classes. The words are
+    dealt with in ``groups`` groups.
+    """
+    classes = len(between)
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(0), 8 << 20):
+                hashes, endings, _ = tokens(block)
+                units = to_units(common, hashes, endings)
+                found = of[units].astype(np.uint8)
+                at = np.flatnonzero(units > COMMON_WORDS)
+                at = at[np.argsort(hashes[at], kind="stable")]
+                words = hashes[at]
+                new = np.ones(len(at), bool)
+                new[1:] = words[1:] != words[:-1]
+                first = np.flatnonzero(new)
+                # a class before and one behind each occurrence; an END stands last, and so before the first word too
+                around = np.stack([found[at - 1], found[at + 1]], 1)
+                offsets = pa.py_buffer(np.append(first * 2, around.size).astype(np.int32))
+                around = pa.Array.from_buffers(pa.binary(), len(first), [None, offsets, pa.py_buffer(around)])
+                yield pa.record_batch([pa.array(signed(words[first])), pa.array(found[at[first]], pa.int32()), around], names=["word", "class", "around"])
+
+    # chances of a class k behind each class c, then of each class c behind k
+    beside = np.vstack([between, between.T])
+    logs = np.log(beside + 0.5)
+    rows, columns = between.sum(1) + 0.5 * classes, between.sum(0) + 0.5 * classes
+
+    def choose(table: pa.Table) -> pa.Table:
+        words, first, word = np.unique(table["word"].to_numpy(), return_index=True, return_inverse=True)
+        around = table["around"].to_pylist()
+        word = np.repeat(word, [len(a) // 2 for a in around]) * 2 * classes
+        around = np.frombuffer(b"".join(around), np.uint8).reshape(-1, 2)
+        counts = np.bincount(word + around[:, 0], minlength=len(words) * 2 * classes)
+        counts += np.bincount(word + classes + around[:, 1], minlength=len(counts))
+        counts = counts.reshape(-1, 2 * classes).astype(float)
+        n = counts[:, :classes].sum(1)
+        fit = counts @ logs - n[:, None] * np.log(rows * columns)
+        # in its present class, a word must not speak for itself
+        now = table["class"].to_numpy()[first]
+        others = np.log(np.maximum(beside.T[now] - counts, 0) + 0.5)
+        fit[np.arange(len(now)), now] = (counts * others).sum(1) - n * np.log((rows[now] - n) * (columns[now] - n))
+        best = 1 + fit[:, 1:].argmax(1)
+        return pa.table({"word": words, "n": n.astype(np.int64), "class": pa.array(best, pa.int32())})
+
+    found = texts.mapInArrow(neighbours, "word long, class int, around binary")
+    return found.groupBy(F.pmod("word", F.lit(groups)).alias("group")).applyInArrow(choose, "word long, n long, class int")
+
+
 @dataclass
 class ClassModel:
-    """Fitted counts; ``follow`` and ``emit`` are log10 probabilities of classes and units."""
+    """Fitted counts; ``follow`` has log10 probabilities of a class behind another.
+
+    ``held`` are the hashes of the most frequent words in order, with their counts and classes.
+    Unknown words take the class of their ending. ``sizes`` are log10 of what the counts of a class are divided by.
+    """
 
-    common: np.ndarray
-    of: np.ndarray
-    follow: np.ndarray
-    emit: np.ndarray
     held: np.ndarray
     held_counts: np.ndarray
+    held_classes: np.ndarray
+    ending_classes: np.ndarray
+    follow: np.ndarray
+    sizes: np.ndarray
     total: int
     distinct: int
     ends: int
 
 
 def fit_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """Learn from the column ``text``: the model, and the counts of the words it doesn't hold itself."""
+    """Learn from the column ``text``: the model, and counts and classes of the words it doesn't hold itself."""
     counts = stored(word_counts(texts))
-    total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
+    total, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
     end = int(signed(np.array([END]))[0])
+    top = counts.where(F.col("word") != end).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas().sort_values("word")
+    common = top["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(common)
+    common, common_counts = common[order], top["n"].to_numpy(np.int64)[order]
+
+    bigrams = unit_bigrams(texts, common)
+    of = exchange_classes(bigrams)
+    member = np.eye(CLASSES)[of]
+    # some 16,000 words and 4 million tokens to a group
+    words = stored(word_classes(texts, common, of, member.T @ bigrams @ member, 1 + max(distinct >> 14, total >> 22)))
+
     # words of about the same count make a step; the highest steps that fit together are held
     step, held_from = F.floor(F.log2("n") * 32), 0
-    steps = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect()  # some hundreds
+    steps = words.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect()  # some hundreds
     for size, (at, _) in zip(np.cumsum([s.words for s in steps]), steps, strict=True):
         if size > HELD_WORDS:
             held_from = at + 1
             break
-    top = counts.where((F.col("word") != end) & (step >= held_from)).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    words = top["word"].to_numpy(np.int64).view(np.uint64)
-    common = np.sort(words[:COMMON_WORDS])
-    order = np.argsort(words)
-    held = words[order]
-    rest = counts.where((F.col("word") != end) & (step < held_from))
+    top = words.where(step >= held_from).toPandas()
+    held = np.concatenate([common, top["word"].to_numpy(np.int64).view(np.uint64)])
+    order = np.argsort(held)
+    held_counts = np.concatenate([common_counts, top["n"].to_numpy(np.int64)])[order]
+    held_classes = np.concatenate([of[1 : 1 + len(common)], top["class"].to_numpy(np.int64)])[order].astype(np.uint8)
+    rest = words.where(step < held_from)
+
+    # a class has its words' counts, with one more for each word and one for all unseen words; class 0 has only the end
+    ends = int(bigrams[:, 0].sum())
+    sizes = np.bincount(of[1 : 1 + len(common)], common_counts + 1, CLASSES) + 1
+    for k, n in words.groupBy("class").agg(F.sum(F.col("n") + 1)).collect():
+        sizes[k] += n
+    sizes[0] = ends + 1
+    ending_classes = of[1 + COMMON_WORDS :].astype(np.uint8)
+    model = ClassModel(held[order], held_counts, held_classes, ending_classes, np.zeros((CLASSES, CLASSES)), np.log10(sizes), total, distinct, ends)
 
-    bigrams = unit_bigrams(texts, common)
-    of = exchange_classes(bigrams)
-    member = np.eye(CLASSES)[of]
-    classes = member.T @ bigrams @ member
-    sizes, units = classes.sum(0), bigrams.sum(0)
-    follow = (classes + 0.1 * (sizes + 1) / (sizes.sum() + CLASSES) * CLASSES) / (classes.sum(1, keepdims=True) + 0.1 * CLASSES)
-    emit = np.log10((units + 1) / (sizes + member.sum(0))[of])
-    # words share the weight of their ending by their counts, with one more count each and one for all unseen words
-    by_ending = counts.where((F.col("word") != end) & ~F.col("word").isin([int(w) for w in signed(common)])).groupBy("ending").agg(F.sum("n"), F.count("*")).collect()
-    shares = np.zeros(ENDINGS)
-    for ending, n, kinds in by_ending:
-        shares[ending] = np.log10(n + kinds + 1)
-    emit[1 + COMMON_WORDS :] -= shares
-    n_held = top["n"].to_numpy(np.int64)[order]
-    return ClassModel(common, of, np.log10(follow), emit, held, n_held, int(total or 0), int(distinct), int(bigrams[:, 0].sum())), rest
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            classes, _ = whole_sequences(batch)
+            found += np.bincount(np.insert(classes[:-1], 0, 0)[: len(classes)] * CLASSES + classes, minlength=len(found))
+        yield pa.record_batch([pa.array(np.arange(len(found))), pa.array(found)], names=["pair", "n"])
 
+    pairs = class_sequences(texts.select(F.lit(None).alias("doc_id"), "text"), model, rest).mapInArrow(count, "pair long, n long")
+    between = np.zeros(CLASSES * CLASSES)
+    for pair, n in pairs.groupBy("pair").agg(F.sum("n")).collect():
+        between[pair] = n
+    between = between.reshape(CLASSES, CLASSES)
+    share = (between.sum(0) + 1) / (between.sum() + CLASSES)
+    follow = (between + 0.1 * CLASSES * share) / (between.sum(1, keepdims=True) + 0.1 * CLASSES)
+    return replace(model, follow=np.log10(follow)), rest
 
-def score_texts(docs: DataFrame, model: ClassModel, rest: DataFrame) -> DataFrame:
-    """Every row's doc_id, n_tokens, n_known, base_score (a smoothed unigram model) and score.
 
-    Both scores are log10 probabilities of the whole text with its end. NULL texts are empty.
+def class_sequences(docs: DataFrame, model: ClassModel, rest: DataFrame) -> DataFrame:
+    """Every row's doc_id, n_tokens, n_known, gain (the sum of log10 of its tokens' counts plus one) and classes.
+
+    ``classes`` has a byte for each token; ``others`` has the classes of the words that only
+    ``rest`` knows. ``whole_sequences`` puts the two together.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for batch in batches:
-            for block in blocks(batch.column(2)):
+            for block in blocks(batch.column(1)):
                 hashes, endings, bounds = tokens(block)
-                units = to_units(m.common, hashes, endings)
-                classes = m.of[units]
-                model_score = m.follow[np.insert(classes[:-1], 0, 0), classes] + m.emit[units]
+                ends = hashes == END
                 at = np.minimum(np.searchsorted(m.held, hashes), max(len(m.held) - 1, 0))
-                known = m.held[at] == hashes if len(m.held) else np.zeros(len(hashes), bool)
-                n = np.where(known, m.held_counts[at] if len(m.held) else 0, 0)
-                n[hashes == END] = m.ends
-                gain = np.log10(n + 1.0)
-                model_score += np.where(units > COMMON_WORDS, gain, 0)
-                rare = (n == 0) & (hashes != END)
-                row = np.repeat(np.arange(len(block)), np.diff(bounds))
-                known, gain, model_score = (np.add.reduceat(x, bounds[:-1]) for x in ((n > 0).astype(np.int64), gain, model_score))
-                columns = [batch.column(i).slice(block.first, len(block)) for i in (0, 1)]
-                columns += [pa.array(np.diff(bounds)), pa.array(known), pa.array(gain), pa.array(model_score)]
-                yield pa.record_batch([*columns, lists(signed(hashes[rare]), np.bincount(row[rare], minlength=len(block)))], names=names)
-
-    names = ["doc_id", "row_key", "n_tokens", "n_known", "gain", "score", "rare"]
-    keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row_key"), F.col("text").cast("string"))
-    scored = stored(keyed.mapInArrow(score, "doc_id long, row_key long, n_tokens long, n_known long, gain double, score double, rare array<long>"))
-    # the words that tasks don't hold; equal rows bring equal words, so their sums are divided by their number
-    copies = scored.groupBy("row_key").agg(F.count("*").alias("copies"))
-    rare = scored.select("row_key", F.explode("rare").alias("word")).join(rest.select("word", "n"), "word")
-    sums = rare.groupBy("row_key").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("more"))
-    sums = sums.join(copies, "row_key").select("row_key", (F.col("found") / F.col("copies")).cast("long").alias("found"), (F.col("more") / F.col("copies")).alias("more"))
-    more = F.coalesce("more", F.lit(0.0))
-    return scored.join(sums, "row_key", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("gain") + more - F.col("n_tokens") * float(np.log10(model.total + model.distinct + 1))).alias("base_score"), (F.col("score") + more).alias("score"),
+                held = m.held[at] == hashes if len(m.held) else np.zeros(len(hashes), bool)
+                n = np.where(held, m.held_counts[at] if len(m.held) else 0, 0)
+                n[ends] = m.ends
+                classes = np.where(held, m.held_classes[at] if len(m.held) else 0, m.ending_classes[endings] | NOT_HELD).astype(np.uint8)
+                classes[ends] = 0
+                rare = classes >= NOT_HELD
+                known, gain, n_rare = (np.add.reduceat(x, bounds[:-1]) for x in ((n > 0).astype(np.int64), np.log10(n + 1.0), rare.astype(np.int64)))
+                texts = pa.Array.from_buffers(pa.binary(), len(block), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(classes)])
+                columns = [batch.column(0).slice(block.first, len(block)), pa.array(np.diff(bounds)), pa.array(known), pa.array(gain), texts]
+                yield pa.record_batch([*columns, lists(signed(hashes[rare]), n_rare)], names=names)
+
+    names = ["doc_id", "n_tokens", "n_known", "gain", "classes", "rare"]
+    found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        classify, "doc_id long, n_tokens long, n_known long, gain double, classes binary, rare array<long>"
+    )
+    found = stored(found.withColumn("row", F.monotonically_increasing_id()))
+    rare = found.select("row", F.posexplode("rare").alias("at", "word")).join(rest, "word")
+    rare = rare.groupBy("row").agg(
+        F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("more"), F.collect_list(F.col("at").cast("long") * 256 + F.col("class")).alias("others")
+    )
+    return found.join(rare, "row", "left").select(
+        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"), (F.col("gain") + F.coalesce("more", F.lit(0.0))).alias("gain"), "classes", "others"
+    )
+
+
+def whole_sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The classes of all tokens of a batch of ``class_sequences``, and the bounds of the rows."""
+    classes = np.frombuffer(b"".join(batch.column("classes").to_pylist()), np.uint8).astype(np.int64)
+    bounds = np.append(0, np.cumsum(batch.column("n_tokens").to_numpy()))
+    rare = np.flatnonzero(classes >= NOT_HELD)
+    classes[rare] -= NOT_HELD
+    others = batch.column("others")
+    row = np.repeat(np.arange(len(batch)), pc.fill_null(pc.list_value_length(others), 0).to_numpy())
+    others = others.flatten().to_numpy()
+    classes[rare[np.searchsorted(rare, bounds[row]) + (others >> 8)]] = others & 255
+    return classes, bounds
+
+
+def score_texts(docs: DataFrame, model: ClassModel, rest: DataFrame) -> DataFrame:
+    """Every row's doc_id, n_tokens, n_known, base_score (a smoothed unigram model) and score.
+
+    Both scores are log10 probabilities of the whole text with its end. NULL texts are empty.
+    """
+    follow, sizes = model.follow, model.sizes
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                classes, bounds = whole_sequences(batch)
+                found = np.add.reduceat(follow[np.insert(classes[:-1], 0, 0), classes] - sizes[classes], bounds[:-1])
+                yield pa.record_batch([*batch.columns[:4], pa.array(found + batch.column("gain").to_numpy())], names=names)
+
+    names = ["doc_id", "n_tokens", "n_known", "gain", "score"]
+    scored = class_sequences(docs, model, rest).mapInArrow(score, "doc_id long, n_tokens long, n_known long, gain double, score double")
+    return scored.select(
+        "doc_id", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
+        (F.col("gain") - F.col("n_tokens") * float(np.log10(model.total + model.distinct + 1))).alias("base_score"), "score",
     )

@@ -265,6 +265,23 @@ def test_class_model_beats_single_words(spark, odd_docs, no_docs):
     assert class_model.score_texts(no_docs, model, rest).count() == 0
 
 
+def test_every_word_gets_a_class_from_its_own_neighbours(spark, monkeypatch):
+    # 2000 invented words with one ending; those with an even number only stand before odd ones
+    rng = np.random.default_rng(0)
+    rows = [(i, " ".join(f"{2 * w + k % 2}-same" for k, w in enumerate(rng.integers(0, 1000, 100)))) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = []
+    for held in (class_model.HELD_WORDS, 300):
+        monkeypatch.setattr(class_model, "HELD_WORDS", held)
+        model, rest = class_model.fit_model(docs.where("doc_id < 450").select("text"))
+        assert (rest.count() > 0) == (held == 300)
+        found.append(class_model.score_texts(docs.where("doc_id >= 450"), model, rest).orderBy("doc_id").collect())
+    # to know which half of the words comes next doubles each word's chance
+    assert sum(r.score - r.base_score for r in found[0]) > 0.8 * np.log10(2) * sum(r.n_tokens for r in found[0])
+    # wherever the classes of words are looked up, the scores are the same
+    assert np.allclose([r[1:] for r in found[0]], [r[1:] for r in found[1]])
+
+
 def test_largest_products_match_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = [(i, (rng.normal(size=8) * (1 + i % 5)).tolist()) for i in range(300)]
