@@ -30,6 +30,9 @@ FEWEST_WORDS = 32
 CHANCE_WORDS = 2
 
 NO_ID = (1 << 63) - 1
+SLOT_BITS = 20
+# what is made from a block mostly fits a processor's cache
+BLOCK_BYTES = 1 << 19
 
 
 def lowest(values: np.ndarray, length: int) -> np.ndarray:
@@ -41,6 +44,20 @@ def lowest(values: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(values[: len(values) - length + width], values[length - width :])
 
 
+def repeats(values: np.ndarray) -> np.ndarray:
+    """Where the values stand that occur earlier too."""
+    # only values that share a slot with others can be equal, and ordering those few is fast
+    slot = values >> np.uint64(64 - SLOT_BITS)
+    place = np.arange(len(values), dtype=np.int32)
+    last = np.empty(1 << SLOT_BITS, np.int32)
+    last[slot] = place
+    shared = last[slot] != place
+    shared[last[slot[shared]]] = True
+    places = np.flatnonzero(shared)
+    places = places[np.argsort(values[places], kind="stable")]
+    return places[1:][values[places[1:]] == values[places[:-1]]]
+
+
 class Windows:
     """What can repeat in a block: all runs of ``length`` words and all of three lines.
 
@@ -101,7 +118,7 @@ def repeated_anchors(rows: DataFrame, length: int) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(0)):
+            for block in blocks(batch.column(0), BLOCK_BYTES):
                 windows = Windows(block, length)
                 new = np.ones(len(windows.keys), bool)
                 new[1:] = (windows.anchors[1:] != windows.anchors[:-1]) | (windows.rows[1:] != windows.rows[:-1])
@@ -122,21 +139,22 @@ def covered_places(rows: DataFrame, length: int) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(2)):
+            for block in blocks(batch.column(2), BLOCK_BYTES):
                 found = Windows(block, length)
                 hit = may_contain(anchors.value, found.anchors)
                 row = pa.array(found.rows[hit] + block.first)
                 yield pa.record_batch([batch.column(0).take(row), batch.column(1).take(row), pa.array(signed(found.keys[hit]))], names=["id", "row_key", "window"])
 
-    # documents with equal ids or none are told apart by their text
-    document = F.struct("id", "row_key")
+    # documents with equal ids or none are told apart by their text; a single number is aggregated without sorting
+    equal = rows.groupBy("id").agg(F.min("row_key").alias("low"), F.max("row_key").alias("high")).where("low < high")
+    document = F.col("id") if equal.isEmpty() else F.struct("id", "row_key")
     found = rows.mapInArrow(windows, "id long, row_key long, window long")
     repeated = stored(found.groupBy("window").agg(F.count("*").alias("times"), F.min(document).alias("first")).where("times > 1").drop("times"))
     known = key_filter(repeated, "window")
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(2)):
+            for block in blocks(batch.column(2), BLOCK_BYTES):
                 found = Windows(block, length)
                 hit = may_contain(anchors.value, found.anchors) & may_contain(known.value, found.keys)
                 row = pa.array(found.rows[hit] + block.first)
@@ -155,10 +173,9 @@ def cut_passages(block: Block, covered: list[np.ndarray | None], length: int) ->
     windows = Windows(block, length)
     words = windows.words
     n = len(words.starts)
-    # equal windows of a row come together, in their order in the text
+    # equal only for equal windows of the same row
     own = mix(windows.keys + windows.rows.astype(np.uint64) * np.uint64(BASE))
-    order = np.argsort(own, kind="stable")
-    again = order[1:][own[order[1:]] == own[order[:-1]]]
+    again = repeats(own)
     parts = [(windows.low[again], windows.high[again])]
     parts += [windows.covered(i, at) for i, at in enumerate(covered) if at is not None and len(at)]
     cover = np.bincount(np.concatenate([low for low, _ in parts]), minlength=n + 1)
@@ -209,7 +226,7 @@ def without_repeats(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFr
         for batch in batches:
             text, cover = batch.column(names.index("text")), batch.column(len(names))
             out, cut = [], []
-            for block in blocks(text):
+            for block in blocks(text, BLOCK_BYTES):
                 found = cover.slice(block.first, len(block)).to_pylist()
                 new, n = cut_passages(block, [None if c is None else np.array(c, np.int64) for c in found], fewest_words)
                 out += new

@@ -80,6 +80,11 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
         first = last
 
 
+def look_up(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The entry of a table of 256 for each byte; without a check of bounds this takes half the time."""
+    return table.take(data, mode="clip")
+
+
 def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of True, where a run also ends at the end of its row."""
     before, after = np.zeros_like(inside), np.zeros_like(inside)
@@ -92,7 +97,7 @@ def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each non-empty span, the same wherever the span stands."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUE[data] * powers(BASE, len(data)), out=sums[1:])
+    np.cumsum(look_up(BYTE_VALUE, data) * powers(BASE, len(data)), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * powers(BASE_INVERSE, len(data) + 1)[starts])
 
 
@@ -115,13 +120,13 @@ class Words:
 
 def split_words(block: Block) -> Words:
     """Runs of characters other than white space."""
-    starts, ends = spans(~SPACE[block.data], block.offsets)
+    starts, ends = spans(~look_up(SPACE, block.data), block.offsets)
     return Words(starts, ends, np.searchsorted(starts, block.offsets))
 
 
 def word_hashes(block: Block, words: Words) -> np.ndarray:
     """Hashes of the words with A-Z in lower case."""
-    return hash_spans(LOWER[block.data], words.starts, words.ends)
+    return hash_spans(look_up(LOWER, block.data), words.starts, words.ends)
 
 
 def hash_runs(items: np.ndarray, length: int) -> np.ndarray:
