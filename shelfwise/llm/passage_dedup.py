@@ -7,7 +7,9 @@ where the repeat does; only a word or two beyond a line break stay with their li
 
 Comparing the runs at all words would be costly, so each run is first known by its anchor: of the
 shorter runs in it, the one with the smallest hash. Equal runs have equal anchors, and neighbouring
-runs mostly share one. Only runs whose anchor occurs again are compared themselves.
+runs mostly share one. Only runs whose anchor occurs again are compared themselves. Neighbouring runs
+with the same anchor form a group, and where all groups with an anchor are equal, as in copies, each
+is compared as a whole.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfwise.llm.store import key_filter, may_contain, stored
-from shelfwise.llm.text import BASE, BASE_INVERSE, Block, blocks, hash_runs, mix, powers, signed, split_words, word_hashes
+from shelfwise.llm.text import BASE, BASE_INVERSE, Block, Words, blocks, hash_runs, mix, powers, signed, split_words
 
 WINDOW_LINES = 3
 FEWEST_WORDS = 32
@@ -58,52 +60,84 @@ def repeats(values: np.ndarray) -> np.ndarray:
     return places[1:][values[places[1:]] == values[places[:-1]]]
 
 
+def hash_words(block: Block, words: Words) -> np.ndarray:
+    """Hashes of the words with A-Z in lower case, made from eight bytes at a time."""
+    data = np.zeros(len(block.data) + 8, np.uint8)
+    data[:-8] = block.data | ((block.data - np.uint8(65) < 26).view(np.uint8) << 5)
+    eight = np.ndarray(len(block.data) + 1, "<u8", data, strides=(1,))
+
+    def piece(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return eight[starts] << (np.uint64(64) - np.minimum(sizes, 8).astype(np.uint64) * np.uint64(8))
+
+    sizes = words.ends - words.starts
+    out = mix(piece(words.starts, sizes) + sizes.astype(np.uint64) * np.uint64(BASE))
+    done, longer = 8, np.flatnonzero(sizes > 8)
+    while len(longer):
+        out[longer] = mix(out[longer] * np.uint64(BASE) + piece(words.starts[longer] + done, sizes[longer] - done))
+        done += 8
+        longer = longer[sizes[longer] > done]
+    return out
+
+
 class Windows:
     """What can repeat in a block: all runs of ``length`` words and all of three lines.
 
-    Window i covers the words ``low[i]`` .. ``high[i]`` of row ``rows[i]``. Its place ``at[i]`` in
-    the row is its first word for a run of words, and ``~k`` for the lines from the row's line k on.
+    They come in groups: neighbouring runs with the same anchor, and each three lines on their own.
+    Group i covers the words ``low[i]`` .. ``high[i]``, and ``keys[i]`` is a hash of them all. The
+    first ``runs`` groups are those of runs.
     """
 
     def __init__(self, block: Block, length: int):
         self.words = split_words(block)
-        self.length, self.bounds = length, self.words.bounds
-        hashes, row = word_hashes(block, self.words), self.words.rows
+        self.length, bounds = length, self.words.bounds
+        hashes, self.row = hash_words(block, self.words), self.words.rows
         n = len(hashes)
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(hashes * powers(BASE, n), out=sums[1:])
-        inverse = powers(BASE_INVERSE, n + 1)
+        self.sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(hashes * powers(BASE, n), out=self.sums[1:])
 
         fresh = np.zeros(n + 1, bool)
-        fresh[self.bounds] = True
+        fresh[bounds] = True
         fresh[np.searchsorted(self.words.starts, np.flatnonzero(block.data == 10))] = True
         fresh[n] = True
         self.edges = np.flatnonzero(fresh)  # the first word of each line, and the end
-        self.line_bounds = np.searchsorted(self.edges, self.bounds)
         first = self.edges[:-1]
-        lines = hash_runs(mix((sums[self.edges[1:]] - sums[first]) * inverse[first]), WINDOW_LINES)
-        k = np.flatnonzero(row[first[: len(lines)]] == row[first[WINDOW_LINES - 1 :]]) if len(lines) else np.empty(0, np.int64)
+        lines = hash_runs(mix(self.hashes(first, self.edges[1:])), WINDOW_LINES)
+        k = np.flatnonzero(self.row[first[: len(lines)]] == self.row[first[WINDOW_LINES - 1 :]]) if len(lines) else np.empty(0, np.int64)
         lines = lines[k]
 
-        runs = anchors = np.empty(0, np.uint64)
-        p = np.empty(0, np.int64)
+        anchors = np.empty(0, np.uint64)
+        low = high = np.empty(0, np.int64)
         if n >= length:
             short = (length + 1) // 2
-            runs = mix((sums[length:] - sums[:-length]) * inverse[: n - length + 1])
-            anchors = lowest(mix((sums[short:] - sums[:-short]) * inverse[: n - short + 1]), length - short + 1)
-            p = np.flatnonzero(row[: len(runs)] == row[length - 1 :])
-        self.keys = np.concatenate([runs[p], lines])
-        self.anchors = np.concatenate([anchors[p], lines])
-        self.low = np.concatenate([p, first[k]])
-        self.high = np.concatenate([p + length, self.edges[k + WINDOW_LINES]])
-        self.rows = row[self.low]
-        self.at = np.concatenate([p - self.bounds[row[p]], ~(k - self.line_bounds[row[first[k]]])])
-
-    def covered(self, row: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First words and ends of the windows at the places ``at`` of a row."""
-        lines = self.line_bounds[row] + ~at[at < 0]
-        words = self.bounds[row] + at[at >= 0]
-        return np.concatenate([words, self.edges[lines]]), np.concatenate([words + self.length, self.edges[lines + WINDOW_LINES]])
+            anchors = lowest(self.hashes(slice(0, n - short + 1), slice(short, n + 1)), length - short + 1)
+            inside = self.row[: len(anchors)] == self.row[length - 1 :]  # in one row from the first word to the last
+            new = np.ones(len(anchors) + 1, bool)
+            new[1:-1] = (anchors[1:] != anchors[:-1]) | (inside[1:] != inside[:-1])
+            new[bounds[bounds < len(anchors)]] = True
+            low, high = np.flatnonzero(new[:-1] & inside), np.flatnonzero(new[1:] & inside) + length
+        self.runs = len(low)
+        self.anchors = np.concatenate([anchors[low], lines])
+        self.keys = np.concatenate([self.hashes(low, high), lines])
+        self.low = np.concatenate([low, first[k]])
+        self.high = np.concatenate([high, self.edges[k + WINDOW_LINES]])
+
+    def hashes(self, low: np.ndarray | slice, high: np.ndarray | slice) -> np.ndarray:
+        """Hashes of the words ``low`` .. ``high``, the same wherever they stand."""
+        return (self.sums[high] - self.sums[low]) * powers(BASE_INVERSE, len(self.sums))[low]
+
+    def parts(self, wanted: np.ndarray, apart: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First words, ends and hashes of the ``wanted`` groups, with every run by itself in those ``apart``."""
+        apart = wanted & apart
+        apart[self.runs :] = False
+        whole, apart = np.flatnonzero(wanted & ~apart), np.flatnonzero(apart)
+        counts = self.high[apart] - self.low[apart] - self.length + 1
+        low = np.repeat(self.low[apart] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        high = low + self.length
+        return np.concatenate([low, self.low[whole]]), np.concatenate([high, self.high[whole]]), np.concatenate([self.hashes(low, high), self.keys[whole]])
+
+    def by_row(self, keys: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """Hashes that are equal only for equal keys in the same row."""
+        return mix(keys + self.row[low].astype(np.uint64) * np.uint64(BASE))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -114,36 +148,39 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def repeated_anchors(rows: DataFrame, length: int) -> DataFrame:
-    """Anchors that stand in several rows: anchor."""
+    """Anchors of several groups: anchor, and whether the groups differ."""
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(0), BLOCK_BYTES):
-                windows = Windows(block, length)
-                new = np.ones(len(windows.keys), bool)
-                new[1:] = (windows.anchors[1:] != windows.anchors[:-1]) | (windows.rows[1:] != windows.rows[:-1])
-                found, row = windows.anchors[new], windows.rows[new]
-                order = np.lexsort((found, row))
-                found, row = found[order], row[order]
-                new = np.ones(len(found), bool)
-                new[1:] = (found[1:] != found[:-1]) | (row[1:] != row[:-1])
-                yield pa.record_batch([pa.array(signed(found[new]))], names=["anchor"])
+                found = Windows(block, length)
+                new = np.ones(len(found.keys), bool)
+                new[repeats(found.by_row(found.keys, found.low))] = False
+                yield pa.record_batch([pa.array(signed(found.anchors[new])), pa.array(signed(found.keys[new]))], names=["anchor", "key"])
 
-    found = rows.select("text").mapInArrow(anchors, "anchor long")
-    return found.groupBy("anchor").agg(F.count("*").alias("rows")).where("rows > 1").drop("rows")
+    found = rows.select("text").mapInArrow(groups, "anchor long, key long")
+    found = found.groupBy("anchor").agg(F.count("*").alias("times"), F.min("key").alias("low"), F.max("key").alias("high"))
+    return found.where("times > 1").selectExpr("anchor", "low < high as differ")
 
 
-def covered_places(rows: DataFrame, length: int) -> DataFrame:
-    """For each row_key, the places of the windows that an earlier document holds too."""
-    anchors = key_filter(repeated_anchors(rows, length), "anchor")
+def covered_words(rows: DataFrame, length: int) -> DataFrame:
+    """For each row_key, the words that an earlier document holds too, as numbers first << 32 | end."""
+    repeated = stored(repeated_anchors(rows, length))
+    anchors, differ = key_filter(repeated, "anchor"), key_filter(repeated.where("differ"), "anchor")
+
+    def parts(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What is compared: row, first word and end in the row, and hash."""
+        found = Windows(block, length)
+        low, high, keys = found.parts(may_contain(anchors.value, found.anchors), may_contain(differ.value, found.anchors))
+        row = found.row[low]
+        return row, low - found.words.bounds[row], high - found.words.bounds[row], keys
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(2), BLOCK_BYTES):
-                found = Windows(block, length)
-                hit = may_contain(anchors.value, found.anchors)
-                row = pa.array(found.rows[hit] + block.first)
-                yield pa.record_batch([batch.column(0).take(row), batch.column(1).take(row), pa.array(signed(found.keys[hit]))], names=["id", "row_key", "window"])
+                row, _, _, keys = parts(block)
+                row = pa.array(row + block.first)
+                yield pa.record_batch([batch.column(0).take(row), batch.column(1).take(row), pa.array(signed(keys))], names=["id", "row_key", "window"])
 
     # documents with equal ids or none are told apart by their text; a single number is aggregated without sorting
     equal = rows.groupBy("id").agg(F.min("row_key").alias("low"), F.max("row_key").alias("high")).where("low < high")
@@ -155,31 +192,34 @@ def covered_places(rows: DataFrame, length: int) -> DataFrame:
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(2), BLOCK_BYTES):
-                found = Windows(block, length)
-                hit = may_contain(anchors.value, found.anchors) & may_contain(known.value, found.keys)
-                row = pa.array(found.rows[hit] + block.first)
+                row, low, high, keys = parts(block)
+                hit = may_contain(known.value, keys)
+                row = pa.array(row[hit] + block.first)
                 yield pa.record_batch(
-                    [batch.column(0).take(row), batch.column(1).take(row), pa.array(signed(found.keys[hit])), pa.array(found.at[hit], pa.int32())],
-                    names=["id", "row_key", "window", "at"],
+                    [batch.column(0).take(row), batch.column(1).take(row), pa.array(signed(keys[hit])), pa.array(low[hit] << 32 | high[hit])],
+                    names=["id", "row_key", "window", "words"],
                 )
 
-    found = rows.mapInArrow(candidates, "id long, row_key long, window long, at int")
+    found = rows.mapInArrow(candidates, "id long, row_key long, window long, words long")
     later = found.join(repeated, "window").where(document > F.col("first"))
-    return later.groupBy("row_key").agg(F.collect_set("at").alias("covered"))
+    return later.groupBy("row_key").agg(F.collect_set("words").alias("covered"))
 
 
-def cut_passages(block: Block, covered: list[np.ndarray | None], length: int) -> tuple[list[str | None], np.ndarray]:
-    """The texts that lose passages (None for the others) and the number of words cut from each row."""
+def cut_passages(block: Block, covered: pa.Array, length: int) -> tuple[list[str | None], np.ndarray]:
+    """The texts that lose passages (None for the others) and the number of words cut from each row.
+
+    ``covered`` has the words of each row that earlier documents hold, as ``covered_words`` gives them.
+    """
     windows = Windows(block, length)
     words = windows.words
     n = len(words.starts)
-    # equal only for equal windows of the same row
-    own = mix(windows.keys + windows.rows.astype(np.uint64) * np.uint64(BASE))
-    again = repeats(own)
-    parts = [(windows.low[again], windows.high[again])]
-    parts += [windows.covered(i, at) for i, at in enumerate(covered) if at is not None and len(at)]
-    cover = np.bincount(np.concatenate([low for low, _ in parts]), minlength=n + 1)
-    cover -= np.bincount(np.concatenate([high for _, high in parts]), minlength=n + 1)
+    every = np.ones(len(windows.keys), bool)
+    low, high, keys = windows.parts(every, every)
+    again = repeats(windows.by_row(keys, low))
+    start = np.repeat(words.bounds[:-1], pc.fill_null(pc.list_value_length(covered), 0).to_numpy(zero_copy_only=False))
+    earlier = covered.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    cover = np.bincount(np.concatenate([low[again], start + (earlier >> 32)]), minlength=n + 1)
+    cover -= np.bincount(np.concatenate([high[again], start + (earlier & 0xFFFFFFFF)]), minlength=n + 1)
     inside = np.cumsum(cover[:n]) > 0
     texts: list[str | None] = [None] * len(block)
     cut = np.zeros(len(block), np.int64)
@@ -218,7 +258,7 @@ def without_repeats(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFr
     """
     docs = docs.drop("cut_words")
     rows = keyed(docs)
-    covered = stored(covered_places(rows, fewest_words))
+    covered = stored(covered_words(rows, fewest_words))
     names = docs.columns
     joined = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(covered.select(F.col("row_key").alias("_key"), F.col("covered").alias("_covered")), "_key", "left")
 
@@ -227,8 +267,7 @@ def without_repeats(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFr
             text, cover = batch.column(names.index("text")), batch.column(len(names))
             out, cut = [], []
             for block in blocks(text, BLOCK_BYTES):
-                found = cover.slice(block.first, len(block)).to_pylist()
-                new, n = cut_passages(block, [None if c is None else np.array(c, np.int64) for c in found], fewest_words)
+                new, n = cut_passages(block, cover.slice(block.first, len(block)), fewest_words)
                 out += new
                 cut.append(n)
             changed = pa.array(out, text.type)

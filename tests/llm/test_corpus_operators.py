@@ -7,9 +7,11 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwise.llm import class_model, main_text, near_duplicates, packing, passage_dedup, quality_rules, site_quality, source_mix, top_products, toxicity
+from shelfwise.llm.text import blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -87,6 +89,36 @@ def test_passages_repeated_among_equal_ids_stay_once(spark):
     assert sorted(r.text for r in out if r.doc_id in (8, 9)) == ["", "", "same row", "same row"]
 
 
+def test_changed_copies_lose_exactly_the_repeated_runs(spark):
+    """Against a plain comparison of all runs of 32 words, on copies invented for the test."""
+    rng = np.random.default_rng(3)
+    rows, seen, expected = [], set(), {}
+    base = [[f"{'longer' * (k % 4)}{i}x{k}" for k in range(400)] for i in range(3)] + [["again"] * 90, ["one", "Two", "three"] * 40]
+    for i in range(60):
+        words = list(base[i % len(base)])
+        for k in rng.integers(0, len(words), i % 4):
+            words[k] = f"new{i}x{k}"
+        low = int(rng.integers(0, 40))
+        words = words[low:] + (words[:50] if i % 7 == 0 else [])
+        runs = [tuple(w.lower() for w in words[k : k + 32]) for k in range(len(words) - 31)]
+        covered = {k + j for k, run in enumerate(runs) if run in seen or run in runs[:k] for j in range(32)}
+        seen.update(runs)
+        rows.append((i, " ".join(words)))
+        expected[i] = (" ".join(w for k, w in enumerate(words) if k not in covered), len(covered))
+    out = passage_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.cut_words) for r in out} == expected
+
+
+def test_equal_copies_are_compared_in_few_parts():
+    text = " ".join(f"word{k}" for k in range(5000))
+    found = passage_dedup.Windows(next(blocks(pa.array([text]))), 32)
+    every = np.ones(len(found.keys), bool)
+    low, high, keys = found.parts(every, ~every)
+    assert len(keys) < 5000 / 4
+    assert low[0] == 0 and high[-1] == 5000 and (high[:-1] - low[1:] == 31).all()  # no run is left out
+    assert len(found.parts(every, every)[2]) == 5000 - 31
+
+
 def test_packing_keeps_every_token(odd_docs, no_docs):
     from tokenizers import Tokenizer
 
